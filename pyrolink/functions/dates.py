@@ -28,13 +28,13 @@ def parse_year_day(text: Column) -> Column:
 def parse_ymd(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; null when it does not parse."""
     ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_yyyymmdd(text: Column) -> Column:
     """Parse ``yyyyMMdd`` text (stream windows) to a date; null when it does not parse."""
     return F.when(
-        F.trim(text).rlike(r"^[0-9]{8}$"), F.try_to_date(F.trim(text), F.lit("yyyyMMdd"))
+        F.trim(text).rlike(r"^[0-9]{8}$"), F.try_to_date(F.trim(text), "yyyyMMdd")
     )
 
 

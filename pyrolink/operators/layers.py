@@ -64,7 +64,7 @@ def containing_zones(
     ordered = F.array_sort(
         F.transform(inside, lambda z: F.struct(z["zone_id"].alias("zone_id"), *[z[c].alias(c) for c in value_cols]))
     )
-    return joined.drop("zones").withColumn("zones_in", ordered)
+    return joined.withColumn("zones_in", ordered).drop("zones")
 
 
 def first_zone(points: DataFrame, zones: DataFrame, value_cols: list[str], **kw) -> DataFrame:

@@ -68,8 +68,13 @@ def mapped_column(
     return expr
 
 
-def text_of(c: Column) -> Column:
-    """Value as text for the attribute map; null as ''."""
+def text_of(c: Column, dtype: str = "") -> Column:
+    """Value as text for the attribute map; null as ''.
+
+    Timestamps are written ``yyyy-MM-dd HH:mm:ss`` in the session time zone.
+    """
+    if dtype.startswith("timestamp"):
+        return F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
@@ -81,11 +86,12 @@ def attribute_map(df: DataFrame, cfgs: Iterable[SourceConfig], keep_out: Iterabl
         *[{c.mapped(k) for k in c.field_map} - {""} for c in cfgs]
     ) if cfgs else set()
     entries = []
+    types = dict(df.dtypes)
     for name in df.columns:
         if name in keep_out or name in always:
             continue
         mapped_by = [c.slug for c in cfgs if name in set((c.field_map or {}).values())]
-        entry = F.struct(F.lit(name).alias("key"), text_of(F.col(name)).alias("value"))
+        entry = F.struct(F.lit(name).alias("key"), text_of(F.col(name), types[name]).alias("value"))
         if mapped_by:
             entry = F.when(~F.col("source").isin(*mapped_by), entry)
         entries.append(entry)
