@@ -86,3 +86,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="pyrolink-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder for written tables and exports.
+
+    ``pyrolink.output.dir`` when set, else a folder inside the shared
+    checkpoint folder (both shared across the cluster).
+    """
+    configured = spark.conf.get("pyrolink.output.dir", None)
+    if configured:
+        return configured
+    return os.path.join(checkpoint_dir(spark), "pyrolink-output")
