@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pyrolink.functions import shapes
@@ -30,7 +31,9 @@ def flat_rings(rings: Column) -> tuple[Column, Column, Column]:
     return xs, ys, sizes
 
 
-@pandas_udf("struct<area:double,mx:double,my:double>")
+@pandas_udf(
+    T.StructType([T.StructField(n, T.DoubleType()) for n in ("area", "mx", "my")])
+)
 def _disc_moments(
     cx: pd.Series, cy: pd.Series, r: pd.Series, ndx: pd.Series, ndy: pd.Series, nr: pd.Series
 ) -> pd.DataFrame:
@@ -98,7 +101,7 @@ def union_area_by_group(
     )
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def polygon_overlap_area(
     axs: pd.Series, ays: pd.Series, asz: pd.Series, bxs: pd.Series, bys: pd.Series, bsz: pd.Series
 ) -> pd.Series:
@@ -112,7 +115,7 @@ def polygon_overlap_area(
     )
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def shape_distance(
     a_kind: pd.Series,
     ax: pd.Series,
@@ -145,7 +148,7 @@ def shape_distance(
     return pd.Series(out)
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def simplified_point_count(xs: pd.Series, ys: pd.Series, sizes: pd.Series, tol: pd.Series) -> pd.Series:
     """Point count after simplifying each ring within ``tol`` (validity kept)."""
     out = []
