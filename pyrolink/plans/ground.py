@@ -10,9 +10,9 @@ from pyrolink.operators import assoc
 from pyrolink.plans.common import Inputs
 
 
-def ground_records(inp: Inputs) -> DataFrame:
+def ground_records(inp: Inputs, valid: DataFrame | None = None) -> DataFrame:
     """Valid reports (with the growth override) keyed for association."""
-    r = inp.valid_reports(override=True)
+    r = inp.valid_reports(override=True) if valid is None else valid
     p = inp.params.select(
         "source", F.greatest("back_days", "forward_days").cast("int").alias("gap"), "false_alarm_rate"
     )
@@ -32,9 +32,9 @@ def ground_records(inp: Inputs) -> DataFrame:
     )
 
 
-def ground_fires(inp: Inputs) -> DataFrame:
+def ground_fires(inp: Inputs, valid: DataFrame | None = None) -> DataFrame:
     """Reports with their ``fire_id`` (islands of overlapping windows per incident key)."""
-    return assoc.id_islands(ground_records(inp), gap="gap")
+    return assoc.id_islands(ground_records(inp, valid), gap="gap")
 
 
 def modal_value(df: DataFrame, group: str, value: str, out: str) -> DataFrame:

@@ -17,13 +17,14 @@ from pyrolink.plans.common import Inputs
 SIMPLIFY_TOLERANCE_DEG = 0.001
 
 
-def perimeter_records(inp: Inputs) -> DataFrame:
+def perimeter_records(inp: Inputs, valid: DataFrame | None = None) -> DataFrame:
     """Valid perimeters with their association parameters."""
+    valid = inp.valid_polygons if valid is None else valid
     p = inp.params.select(
         "source", F.col("back_days").cast("int").alias("back_days"),
         F.col("forward_days").cast("int").alias("forward_days"), "false_alarm_rate",
     )
-    return inp.valid_polygons.join(F.broadcast(p), "source", "left").select(
+    return valid.join(F.broadcast(p), "source", "left").select(
         "source",
         F.col("raw_id").alias("row_id"),
         fire_key(F.col("fire_id")).alias("fire_key"),
@@ -40,9 +41,9 @@ def perimeter_records(inp: Inputs) -> DataFrame:
     )
 
 
-def perimeter_fires(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+def perimeter_fires(inp: Inputs, recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(records with fire_id, directed overlap edges)."""
-    recs = perimeter_records(inp)
+    recs = perimeter_records(inp) if recs is None else recs
     edges = assoc.overlap_edges(recs)
     links = edges.select(F.col("seed_id").alias("u"), F.col("other_id").alias("v")).unionByName(
         assoc.id_star_edges(recs).select("u", "v")

@@ -52,14 +52,19 @@ def pixel_acres(inp: Inputs, valid: DataFrame) -> DataFrame:
 
 
 def run(
-    inp: Inputs, slug: str | None = None, pixel: bool = False, count_rows: bool = False
+    inp: Inputs,
+    slug: str | None = None,
+    pixel: bool = False,
+    count_rows: bool = False,
+    valid: DataFrame | None = None,
 ) -> SatelliteRun:
     """Clump and associate the valid detections of one (or every) satellite source.
 
     With ``pixel``, node acres come from the pixel-size layer (else 100).  With
     ``count_rows``, clump areas for the search distance count repeated rows.
+    ``valid`` replaces the valid canonical records of the input tables.
     """
-    valid = inp.valid_points
+    valid = inp.valid_points if valid is None else valid
     if slug is not None:
         valid = valid.where(F.col("source") == slug)
     if pixel:

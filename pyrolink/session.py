@@ -97,4 +97,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("pyrolink.output.dir", None)
     if configured:
         return configured
-    return os.path.join(checkpoint_dir(spark), "pyrolink-output")
+    base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base, "pyrolink-output")
