@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyrolink.functions import rings as R
 from pyrolink.functions.geo import ACRE_M2, m2_to_acres
 from pyrolink.functions.text import fire_key
-from pyrolink.operators import assoc
+from pyrolink.operators import assoc, ordered
 from pyrolink.operators.components import connected_components
 from pyrolink.operators.geometry import flat_rings, simplified_point_count
 from pyrolink.plans.common import Inputs
@@ -94,6 +94,30 @@ def assoc_perimeter_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def assoc_perimeter_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid perimeter with its fire by the seeded row-order fold.
+
+    Perimeters are nodes in perim_id order within their source.  An
+    unlabelled perimeter seeds: it labels the perimeters its window and shape
+    reach and merges their former fires, then every perimeter of its source
+    with the same fire id takes its label without merging their former fires
+    (see :func:`pyrolink.operators.ordered.seeded_row_fold`).  The component
+    fire is kept beside the ordered one.
+    """
+    f, edges = perimeter_fires(Inputs(spark, data_dir))
+    link = F.when(F.col("fire_key") != "", F.concat_ws("\u0000", "source", "fire_key")).otherwise(F.lit(""))
+    nodes = f.select("row_id", link.alias("link_key"), F.col("fire_id").alias("component"))
+    e = edges.select(F.col("seed_id").alias("s_row_id"), F.col("other_id").alias("d_row_id"))
+    lab = ordered.seeded_row_fold(nodes, e, "row_id")
+    per = lab.groupBy("l_row_id").agg(
+        F.min("row_id").alias("ordered_fire_id"), F.count(F.lit(1)).alias("n_perimeters")
+    )
+    return f.select("row_id", "source", "fire_id").join(lab, "row_id").join(per, "l_row_id").select(
+        F.col("row_id").alias("perim_id"), "source", F.col("fire_id").alias("component_fire_id"),
+        F.col("l_row_id").alias("seed_perim_id"), "ordered_fire_id", "n_perimeters",
+    )
+
+
 def fire_table(f: DataFrame) -> DataFrame:
     """One row per perimeter fire: dates, member count, summed area and probability."""
     return f.groupBy("fire_id").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyrolink.functions import geo
 from pyrolink.functions.dates import day_end, day_start
 from pyrolink.functions.geo import ACRE_M2, DEFAULT_PIXEL_ACRES
-from pyrolink.operators import assoc, clump, layers
+from pyrolink.operators import assoc, clump, layers, ordered
 from pyrolink.operators.geometry import union_area_by_group
 from pyrolink.plans.common import Inputs
 
@@ -101,6 +101,30 @@ def assoc_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.join(per, "fire_id").select("clump_id", "source", "fire_id", "start_date", "end_date", "n_clumps")
 
 
+def assoc_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clump with its fire by the day-ordered one-hop label fold.
+
+    Clumps are nodes in clump-id order; each day's clumps seed; a seed's
+    space-time edges carry its label one hop (see
+    :func:`pyrolink.operators.ordered.daily_fold`).  The component fire is
+    kept beside the ordered one, which may split a component.
+    """
+    r = run(Inputs(spark, data_dir))
+    c = r.clumps.select("clump_id", "source", "day", "fire_id")
+    nodes = c.select("clump_id", F.col("day").alias("seed_day"), F.col("fire_id").alias("component"))
+    edges = r.edges.select(
+        F.col("seed_clump_id").alias("s_clump_id"), F.col("other_clump_id").alias("d_clump_id")
+    )
+    lab = ordered.daily_fold(nodes, edges, ["clump_id"])
+    per = lab.groupBy("l_clump_id").agg(
+        F.min("clump_id").alias("ordered_fire_id"), F.count(F.lit(1)).alias("n_clumps")
+    )
+    return c.join(lab, "clump_id").join(per, "l_clump_id").select(
+        "clump_id", "source", "day", F.col("fire_id").alias("component_fire_id"),
+        F.col("l_clump_id").alias("label_clump_id"), "ordered_fire_id", "n_clumps",
+    )
+
+
 def dissolve_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fire's member discs relabelled under the fire, with first start and last end."""
     r = run(Inputs(spark, data_dir))
