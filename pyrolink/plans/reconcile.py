@@ -173,9 +173,18 @@ def reconcile(inp: Inputs, stream: cfg.Stream, exclude_fires: DataFrame | None =
         fires = fires.join(exclude_fires.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
     keys = fires.select("source", "fire_id")
     members = sf.members.join(keys, ["source", "fire_id"], "left_semi")
-    w = inp.weights
-    edges = rc.link_edges(fires, members, w)
+    edges = rc.link_edges(fires, members, inp.weights)
     fe = rc.events_of(fires, edges).checkpoint()
+    return resolve(inp, stream, sf, fe)
+
+
+def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame) -> Reconciled:
+    """Event attributes, fire links and daily rows from fires labelled with their ``event``.
+
+    ``fe``: the fire columns of :class:`StreamFires` plus ``event``, the
+    struct(fire_id, source) of the event's smallest member fire.
+    """
+    w = inp.weights
     m = fe.select("event", "source", "fire_id", "area_m2", "name", "ftype", "start_date", "end_date", "probability")
     attrs = ev.attributes(m, w)
     prob = ev.probability(m)
@@ -210,8 +219,12 @@ def reconcile(inp: Inputs, stream: cfg.Stream, exclude_fires: DataFrame | None =
     return Reconciled(stream, events, event_fires, event_days, dets)
 
 
-def write_events(spark: SparkSession, r: Reconciled, root: str) -> None:
-    """Purge the stream's overlapping stored events, then write the new ones."""
+def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFrame | None = None) -> None:
+    """Purge stored events, then write the new ones.
+
+    ``doomed`` (event_id, stream_id) names the stored events to drop; by
+    default every stored event of the stream overlapping its window.
+    """
     s = r.stream
     new = {
         "event": r.events.select(
@@ -225,13 +238,95 @@ def write_events(spark: SparkSession, r: Reconciled, root: str) -> None:
     }
     stored = {t: sinks.read_partition(spark, root, t, "stream_id", s.stream_id) for t in EVENT_TABLES}
     if all(v is not None for v in stored.values()):
-        doomed = purge.doomed_events(stored["event"], s.stream_id, s.window_start, s.window_end, None)
+        if doomed is None:
+            doomed = purge.doomed_events(stored["event"], s.stream_id, s.window_start, s.window_end, None)
         kept = purge.purge(stored, doomed)
         new = {t: kept[t].select(*new[t].columns).unionByName(new[t]).checkpoint() for t in EVENT_TABLES}
     for t in EVENT_TABLES:
         sinks.write_partitioned(new[t], root, t, "stream_id", "replace")
 
 
+# Source name of event nodes in an incremental run; never a source slug.
+EVENT_NODE_SOURCE = "~event"
+
+
+def _is_event_node(column: str) -> F.Column:
+    return F.col(column) == EVENT_NODE_SOURCE
+
+
+def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFrame:
+    """Reconcile fires that arrived since the stream's stored run into its events.
+
+    Fires already linked to a stored event of the stream are left out.  Each
+    stored event overlapping the window joins as one node whose shape is the
+    union of its fires' shapes, with no date or location uncertainty (it
+    reaches only what touches it; new fires reach it with their own source's
+    uncertainty).  Connected components of the new fires and event nodes
+    (events are not linked with each other) decide the outcome: an event in
+    a component with new fires is replaced by one merged event holding its
+    old fires and the new ones; components of new fires alone become new
+    events; events no new fire reaches are kept unchanged.  Merged and new
+    events are resolved from all their fires exactly as in a full run.
+
+    Returns the stream's stored events after the run with ``status``:
+    ``kept``, ``merged`` or ``new``.  Without stored events this is a full run.
+    """
+    spark = inp.spark
+    sid = stream.stream_id
+    stored_ev = sinks.read_partition(spark, root, "event", "stream_id", sid)
+    stored_ef = sinks.read_partition(spark, root, "event_fires", "stream_id", sid)
+    if stored_ev is None or stored_ef is None:
+        r = reconcile(inp, stream)
+        write_events(spark, r, root)
+        out = sinks.read_partition(spark, root, "event", "stream_id", sid)
+        return out.withColumn("status", F.lit("new"))
+    sf = stream_fires(inp, stream.source_slugs)
+    ws, we = F.lit(stream.window_start).cast("date"), F.lit(stream.window_end).cast("date")
+    fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
+    new = fires.join(stored_ef.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
+    existing = stored_ev.where((F.col("start_date") <= we) & (F.col("end_date") >= ws)).select(
+        "event_id", "start_date", "end_date"
+    )
+    old_ef = stored_ef.join(existing.select("event_id"), "event_id", "left_semi").select(
+        "event_id", "source", "fire_id"
+    )
+    ev_nodes = existing.select(
+        F.lit(EVENT_NODE_SOURCE).alias("source"), F.col("event_id").alias("fire_id"), "start_date", "end_date"
+    )
+    ev_members = sf.members.join(old_ef, ["source", "fire_id"]).select(
+        *[F.lit(EVENT_NODE_SOURCE).alias(c) if c == "source" else
+          (F.col("event_id").alias(c) if c == "fire_id" else F.col(c)) for c in rc.MEMBER_COLS]
+    )
+    nodes = new.select("source", "fire_id", "start_date", "end_date").unionByName(ev_nodes)
+    members = sf.members.join(new.select("source", "fire_id"), ["source", "fire_id"], "left_semi").select(
+        *rc.MEMBER_COLS
+    ).unionByName(ev_members)
+    edges = rc.link_edges(nodes, members, inp.weights).where(~(_is_event_node("seed_source") & _is_event_node("other_source")))
+    g = rc.events_of(nodes, edges).select("source", "fire_id", F.col("event").alias("group")).checkpoint()
+    hit = g.where(~_is_event_node("source")).select("group").distinct()
+    g_hit = g.join(hit, "group", "left_semi")
+    doomed = g_hit.where(_is_event_node("source")).select(
+        F.col("fire_id").alias("event_id"), F.lit(sid).cast("bigint").alias("stream_id")
+    )
+    old_part = g_hit.where(_is_event_node("source")).select("group", F.col("fire_id").alias("event_id")).join(
+        old_ef, "event_id"
+    ).select("group", "source", "fire_id")
+    grouped = g_hit.where(~_is_event_node("source")).select("group", "source", "fire_id").unionByName(old_part)
+    key = grouped.groupBy("group").agg(F.min(F.struct("fire_id", "source")).alias("event"))
+    fe = grouped.join(key, "group").join(sf.fires, ["source", "fire_id"]).drop("group").checkpoint()
+    r = resolve(inp, stream, sf, fe)
+    merged_ids = r.event_fires.join(old_ef.select("source", "fire_id"), ["source", "fire_id"], "left_semi").select(
+        "event_id"
+    ).distinct().withColumn("was_merged", F.lit(True))
+    fresh = r.events.select("event_id").withColumn("is_fresh", F.lit(True)).join(merged_ids, "event_id", "left")
+    status = fresh.select(
+        "event_id", F.when(F.col("was_merged"), F.lit("merged")).otherwise(F.lit("new")).alias("status")
+    ).checkpoint()
+    write_events(spark, r, root, doomed)
+    out = sinks.read_partition(spark, root, "event", "stream_id", sid)
+    return out.join(status, "event_id", "left").withColumn("status", F.coalesce("status", F.lit("kept")))
+
+
 def _stream(inp: Inputs, stream_id: int) -> cfg.Stream:
     return cfg.load_stream(inp.t.stream_configs, inp.t.source_configs, stream_id)
 

@@ -44,6 +44,12 @@ class Tables:
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Read ``name`` from ``df`` instead of the data folder (a subset or a later delivery)."""
+        if name not in INPUT_TABLES:
+            raise ValueError(f"unknown input table {name!r}")
+        self._cache[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUT_TABLES:
             raise AttributeError(name)
