@@ -13,7 +13,12 @@ from pyrolink.plans.common import Inputs
 def ground_records(inp: Inputs, valid: DataFrame | None = None) -> DataFrame:
     """Valid reports (with the growth override) keyed for association."""
     r = inp.valid_reports(override=True) if valid is None else valid
-    p = inp.params.select(
+    return keyed_reports(r, inp.params)
+
+
+def keyed_reports(r: DataFrame, params: DataFrame) -> DataFrame:
+    """Valid reports keyed by incident number, with the link gap of their source."""
+    p = params.select(
         "source", F.greatest("back_days", "forward_days").cast("int").alias("gap"), "false_alarm_rate"
     )
     return r.join(F.broadcast(p), "source", "left").select(
