@@ -137,3 +137,28 @@ def test_row_fold_matches_plain_fold(spark):
     _, edges = _random_graph(11, n=15, m=18)
     keys = {i: rnd.choice(["", "A", "B"]) for i in range(1, 16)}
     assert _rows(spark, keys, edges, 0) == plain_row_fold(keys, edges)
+
+
+def test_assoc_ordered_matches_plain_fold_on_data(spark, sf0001):
+    from pyrolink.plans import satellite
+    from pyrolink.plans.common import Inputs
+
+    r = satellite.run(Inputs(spark, sf0001))
+    days = {row.clump_id: row.day for row in r.clumps.select("clump_id", "day").collect()}
+    edges = {(row.seed_clump_id, row.other_clump_id) for row in r.edges.collect()}
+    want = plain_daily_fold(days, edges)
+    got = {row.clump_id: row.label_clump_id for row in satellite.assoc_ordered(spark, sf0001).collect()}
+    assert got == want
+
+
+def test_assoc_perimeter_ordered_matches_plain_fold_on_data(spark, sf0001):
+    from pyrolink.plans import perimeters
+    from pyrolink.plans.common import Inputs
+
+    f, e = perimeters.perimeter_fires(Inputs(spark, sf0001))
+    recs = f.select("row_id", "source", "fire_key").collect()
+    keys = {row.row_id: (f"{row.source}/{row.fire_key}" if row.fire_key else "") for row in recs}
+    edges = {(row.seed_id, row.other_id) for row in e.collect()}
+    want = plain_row_fold(keys, edges)
+    got = {row.perim_id: row.seed_perim_id for row in perimeters.assoc_perimeter_ordered(spark, sf0001).collect()}
+    assert got == want
