@@ -26,12 +26,20 @@ class Inputs:
 
     @cached_property
     def params(self) -> DataFrame:
+        """Per-source parameters; size bounded by the registry check of :attr:`configs`."""
+        self._require_sources()
         return cfg.source_params(self.t.source_configs)
 
     @cached_property
     def weights(self) -> DataFrame:
+        """Per-source weights; size bounded by the registry check of :attr:`configs`."""
+        self._require_sources()
         return cfg.weights(self.t.source_configs)
 
+    def _require_sources(self) -> None:
+        if not self.configs:
+            raise ValueError("no sources are registered")
+
     def sources_by_method(self, method: str) -> list[cfg.SourceConfig]:
         return [c for c in self.configs.values() if c.ingest_method == method]
 

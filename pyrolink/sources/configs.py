@@ -71,10 +71,19 @@ class SourceConfig:
 
 
 def load_source_configs(configs: DataFrame) -> dict[str, SourceConfig]:
-    """Collect the (small, bounded) source registry to the driver, keyed by slug."""
+    """Collect the source registry to the driver, keyed by slug.
+
+    A registry over :data:`MAX_BROADCAST_ROWS` sources is refused.  Every
+    per-source table (parameters, weights, display names) has one row per
+    registered source, so this check is the size bound under which those
+    tables are broadcast in joins.
+    """
     names = SourceConfig.__dataclass_fields__.keys()
     out: dict[str, SourceConfig] = {}
-    for row in configs.collect():
+    rows = configs.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(rows) > MAX_BROADCAST_ROWS:
+        raise ValueError(f"the source registry holds more than {MAX_BROADCAST_ROWS} sources")
+    for row in rows:
         d = row.asDict()
         out[d["slug"]] = SourceConfig(**{k: d.get(k) for k in names})
     return out
