@@ -7,7 +7,8 @@ under the output folder, partitioned by source:
 
 * ``raw_points``, ``raw_reports``, ``raw_polygons``: canonical raw records
   with the attribute map, one table per ingest method (policy: replace or append);
-* ``raw_clump``: raw-to-clump links, ``clump``: clumps;
+* ``raw_clump``: raw-to-clump links (raw_id, ingest_time for detections),
+  ``clump``: clumps;
 * ``clump_fire``: clump-to-fire links, ``fire``: fires;
 * ``ingest_log``: rows read, dropped by rule and kept (appended per run);
 
@@ -18,6 +19,7 @@ consistent with the accumulated records.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +74,8 @@ def load_points(inp: Inputs, c: cfg.SourceConfig, root: str, detections: DataFra
     stored = _stored(spark, root, "raw_points", c.slug)
     run = S.run(inp, c.slug, pixel=True, count_rows=True, valid=stored)
     sinks.write_partitioned(
-        run.clumped.select("det_id", "ingest_time", "clump_id", "source"), root, "raw_clump", "source"
+        run.clumped.select(F.col("det_id").alias("raw_id"), "ingest_time", "clump_id", "source"),
+        root, "raw_clump", "source",
     )
     clumps = run.clumps
     clump_rows = clumps.select(
@@ -115,7 +118,9 @@ def load_reports(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
         "area_m2", "lon", "lat", "fire_key", "fire_id", "source",
     )
     sinks.write_partitioned(
-        clumps.select(F.col("clump_id").alias("raw_id"), "clump_id", "source"), root, "raw_clump", "source"
+        clumps.select(F.col("clump_id").alias("raw_id"), F.lit(None).cast("timestamp").alias("ingest_time"),
+                      "clump_id", "source"),
+        root, "raw_clump", "source",
     )
     _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root)
     t = G.fire_table(f)
@@ -145,7 +150,9 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
         "area_m2", mx.alias("lon"), my.alias("lat"), "fire_key", "fire_id", "source",
     )
     sinks.write_partitioned(
-        clumps.select(F.col("clump_id").alias("raw_id"), "clump_id", "source"), root, "raw_clump", "source"
+        clumps.select(F.col("clump_id").alias("raw_id"), F.lit(None).cast("timestamp").alias("ingest_time"),
+                      "clump_id", "source"),
+        root, "raw_clump", "source",
     )
     _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root)
     t = P.fire_table(f)
@@ -193,7 +200,7 @@ def register(inp: Inputs, root: str) -> None:
 def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None = None) -> DataFrame:
     """Register the sources and load ``slug`` with its configured method."""
     inp = Inputs(spark, data_dir)
-    root = root or session.output_root(inp.spark)
+    root = root or session.run_root(inp.spark, "loads")
     if slug not in inp.configs:
         raise ValueError(f"source {slug!r} is not registered")
     c = inp.configs[slug]
@@ -203,6 +210,29 @@ def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None
     return LOADERS[c.ingest_method](inp, c, root)
 
 
+def has_source(spark: SparkSession, root: str, slug: str) -> bool:
+    """Whether ``slug`` has a loaded fire table partition under ``root``."""
+    return session.path_exists(spark, os.path.join(sinks.table_dir(root, "fire"), f"source={slug}"))
+
+
+def load_sources(inp: Inputs, root: str, slugs) -> None:
+    """Load each registered source of ``slugs`` from ``inp`` under its data policy."""
+    todo = [s for s in sorted(set(slugs)) if s in inp.configs]
+    if not todo:
+        return
+    register(inp, root)
+    for slug in todo:
+        c = inp.configs[slug]
+        if c.ingest_method not in LOADERS:
+            raise ValueError(f"source {slug}: unknown ingest method {c.ingest_method!r}")
+        LOADERS[c.ingest_method](inp, c, root)
+
+
+def ensure_loaded(inp: Inputs, root: str, slugs) -> None:
+    """Load each registered source of ``slugs`` that has no fire table yet under ``root``."""
+    load_sources(inp, root, [s for s in set(slugs) if s in inp.configs and not has_source(inp.spark, root, s)])
+
+
 def load_satellite_source(spark: SparkSession, data_dir: str, slug: str = "sat_grass") -> DataFrame:
     """Load one satellite feed end to end and return its fires."""
     return load_source(spark, data_dir, slug)
@@ -221,7 +251,7 @@ def load_perimeter_source(spark: SparkSession, data_dir: str, slug: str = "perim
 def load_sources_by_config(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load every registered source by its configured methods; counts per slug."""
     inp = Inputs(spark, data_dir)
-    root = root or session.output_root(inp.spark)
+    root = root or session.run_root(inp.spark, "loads")
     register(inp, root)
     rows = []
     for slug, c in sorted(inp.configs.items()):

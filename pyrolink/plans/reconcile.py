@@ -31,7 +31,9 @@ from pyrolink.operators import export, purge
 from pyrolink.operators import reconcile as rc
 from pyrolink.operators.geometry import union_area_by_group
 from pyrolink.operators.sequence import number_rows
+from pyrolink.operators import clump
 from pyrolink.plans import ground as G
+from pyrolink.plans import loads
 from pyrolink.plans import perimeters as P
 from pyrolink.plans import satellite as S
 from pyrolink.plans.common import Inputs
@@ -53,96 +55,79 @@ class StreamFires:
     detections: DataFrame | None  # source, fire_id, clump_id, day, method, frp
 
 
-def stream_fires(inp: Inputs, slugs) -> StreamFires:
-    """Build the fires of the given sources from the input tables."""
-    slugs = set(slugs)
-    methods = {s: inp.configs[s].ingest_method for s in slugs if s in inp.configs}
-    fires, members, clumps, dets = [], [], [], None
-    far = inp.params.select("source", "false_alarm_rate")
+def _stored(spark: SparkSession, root: str, table: str, slugs) -> DataFrame:
+    """Rows of the given sources in a loaded table (partition pruning by source)."""
+    return spark.read.parquet(sinks.table_dir(root, table)).where(F.col("source").isin(list(slugs)))
 
-    sat = sorted(s for s, m in methods.items() if m == "points")
+
+def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
+    """Fires of the given sources, with shapes and growth clumps, from their loaded tables.
+
+    Sources without loaded tables under ``root`` are loaded first.  Fire
+    shapes are the members of their clumps: satellite detections as discs of
+    their pixel radius grown by the clump radius, incident reports as discs
+    sized by their area, perimeters as their rings.
+    """
+    spark = inp.spark
+    slugs = sorted(s for s in set(slugs) if s in inp.configs)
+    if not slugs:
+        raise ValueError("the stream has no registered source")
+    loads.ensure_loaded(inp, root, slugs)
+    methods = {s: inp.configs[s].ingest_method for s in slugs}
+    fire = _stored(spark, root, "fire", slugs)
+    clump_rows = _stored(spark, root, "clump", slugs)
+    links = _stored(spark, root, "clump_fire", slugs)
+    fires = fire.select(
+        "source", "fire_id", "start_date", "end_date", "area_m2",
+        F.col("fire_name").alias("name"), F.col("fire_type").alias("ftype"), "probability",
+    )
+    members, clumps, dets = [], [], None
+
+    sat = [s for s in slugs if methods[s] == "points"]
     if sat:
-        valid = S.pixel_acres(inp, inp.valid_points.where(F.col("source").isin(sat)))
-        run = S.run(inp, pixel=False, count_rows=True, valid=valid.drop("pixel_acres"))
-        acres = valid.select(F.col("raw_id").alias("det_id"), "ingest_time", "pixel_acres").distinct()
-        m = run.members.drop("acres").join(acres, ["det_id", "ingest_time"], "left").withColumn(
-            "acres", F.coalesce("pixel_acres", F.lit(geo.DEFAULT_PIXEL_ACRES))
-        ).withColumn("r", geo.radius_from_acres(F.col("acres")))
-        per_clump = m.groupBy("source", "fire_id", "clump_id", "day").agg(
-            (F.sum(F.col("acres") * F.col("rows")) * ACRE_M2).alias("area_m2")
+        raw = _stored(spark, root, "raw_points", sat)
+        nodes = clump.detection_nodes(S.pixel_acres(inp, raw), inp.params, acres_col="pixel_acres")
+        raw_links = _stored(spark, root, "raw_clump", sat).select(
+            F.col("raw_id").alias("det_id"), "ingest_time", "clump_id"
         )
+        m = nodes.join(raw_links, ["det_id", "ingest_time"]).join(links, ["clump_id", "source"])
         loc = union_area_by_group(m, group="clump_id")
         lon, lat = geo.unproject(F.col("cx"), F.col("cy"))
         clumps.append(
-            per_clump.join(loc.select("clump_id", lon.alias("lon"), lat.alias("lat")), "clump_id").select(
-                "source", "fire_id", "clump_id", F.col("day").alias("start_date"), F.col("day").alias("end_date"),
-                "area_m2", "lon", "lat",
-            )
-        )
-        fires.append(
-            per_clump.groupBy("source", "fire_id").agg(
-                F.min("day").alias("start_date"),
-                F.max("day").alias("end_date"),
-                F.sum("area_m2").alias("area_m2"),
-            ).select(
-                "source", "fire_id", "start_date", "end_date", "area_m2",
-                F.lit(SATELLITE_FIRE_NAME).alias("name"), F.lit(None).cast("string").alias("ftype"),
-            )
+            clump_rows.where(F.col("source").isin(sat)).join(links, ["clump_id", "source"])
+            .join(loc.select("clump_id", lon.alias("lon_c"), lat.alias("lat_c")), "clump_id")
+            .select("source", "fire_id", "clump_id", "start_date", "end_date", "area_m2",
+                    F.col("lon_c").alias("lon"), F.col("lat_c").alias("lat"))
         )
         members.append(
             rc.disc_members_xy(
                 m.select("source", "fire_id", "x", "y", (F.col("r") + F.col("grow")).alias("r")).distinct()
             )
         )
-        raw = valid.select(
-            F.col("raw_id").alias("det_id"), "ingest_time",
+        dets = raw.select(
+            F.col("raw_id").alias("det_id"), "ingest_time", "source", F.col("start_day").alias("day"),
             F.col("attrs")["method"].alias("method"), F.col("attrs")["frp"].try_cast("double").alias("frp"),
-        )
-        dets = run.members.select("det_id", "ingest_time", "source", "fire_id", "clump_id", "day").join(
-            raw, ["det_id", "ingest_time"]
-        )
+        ).join(raw_links, ["det_id", "ingest_time"]).join(links, ["clump_id", "source"])
 
-    rep = sorted(s for s, m in methods.items() if m == "reports")
+    rep = [s for s in slugs if methods[s] == "reports"]
     if rep:
-        valid = inp.valid_reports(override=True).where(F.col("source").isin(rep))
-        f = G.ground_fires(inp, valid)
-        t = G.fire_table(f)
-        fires.append(
-            t.select("source", "fire_id", "start_date", "end_date", "area_m2",
-                     F.col("fire_name").alias("name"), F.col("fire_type").alias("ftype"))
-        )
+        c = clump_rows.where(F.col("source").isin(rep)).join(links, ["clump_id", "source"])
+        clumps.append(c.select("source", "fire_id", "clump_id", "start_date", "end_date", "area_m2", "lon", "lat"))
         members.append(
             rc.disc_members(
-                f.select("source", "fire_id", "lon", "lat",
+                c.select("source", "fire_id", "lon", "lat",
                          geo.radius_from_acres(F.col("area_m2") / ACRE_M2).alias("r"))
             )
         )
-        clumps.append(
-            f.select("source", "fire_id", F.col("row_id").alias("clump_id"), "start_date", "end_date",
-                     "area_m2", "lon", "lat")
-        )
 
-    pol = sorted(s for s, m in methods.items() if m == "polygons")
+    pol = [s for s in slugs if methods[s] == "polygons"]
     if pol:
-        recs = P.perimeter_records(inp, inp.valid_polygons.where(F.col("source").isin(pol)))
-        f, _ = P.perimeter_fires(inp, recs)
-        t = P.fire_table(f)
-        names = G.modal_value(f, "fire_id", "name", "name")
-        types = G.modal_value(f, "fire_id", "ftype", "ftype")
-        fires.append(
-            t.join(names, "fire_id", "left").join(types, "fire_id", "left").select(
-                "source", "fire_id", "start_date", "end_date", "area_m2", "name", "ftype"
-            )
-        )
-        members.append(rc.polygon_members(f.select("source", "fire_id", "rings")))
-        mx, my = R.outer_ring_mean(F.col("rings"))
-        clumps.append(
-            f.select("source", "fire_id", F.col("row_id").alias("clump_id"), "start_date", "end_date",
-                     "area_m2", mx.alias("lon"), my.alias("lat"))
-        )
-
-    if not fires:
-        raise ValueError("the stream has no source with a known ingest method")
+        c = clump_rows.where(F.col("source").isin(pol)).join(links, ["clump_id", "source"])
+        clumps.append(c.select("source", "fire_id", "clump_id", "start_date", "end_date", "area_m2", "lon", "lat"))
+        shapes = _stored(spark, root, "raw_polygons", pol).select(
+            F.col("raw_id").alias("clump_id"), "source", "rings"
+        ).join(links, ["clump_id", "source"])
+        members.append(rc.polygon_members(shapes.select("source", "fire_id", "rings")))
 
     def union(frames):
         out = frames[0]
@@ -150,10 +135,7 @@ def stream_fires(inp: Inputs, slugs) -> StreamFires:
             out = out.unionByName(fr)
         return out
 
-    allf = union(fires).join(F.broadcast(far), "source", "left").withColumn(
-        "probability", 1 - F.col("false_alarm_rate")
-    ).drop("false_alarm_rate")
-    return StreamFires(allf, union(members), union(clumps), dets)
+    return StreamFires(fires, union(members), union(clumps), dets)
 
 
 @dataclass
@@ -165,9 +147,9 @@ class Reconciled:
     detections: DataFrame | None
 
 
-def reconcile(inp: Inputs, stream: cfg.Stream, exclude_fires: DataFrame | None = None) -> Reconciled:
-    """Events of one stream (not written)."""
-    sf = stream_fires(inp, stream.source_slugs)
+def reconcile(inp: Inputs, stream: cfg.Stream, root: str, exclude_fires: DataFrame | None = None) -> Reconciled:
+    """Events of one stream from the loaded tables under ``root`` (not written)."""
+    sf = stream_fires(inp, stream.source_slugs, root)
     fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
     if exclude_fires is not None:
         fires = fires.join(exclude_fires.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
@@ -276,11 +258,11 @@ def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFra
     stored_ev = sinks.read_partition(spark, root, "event", "stream_id", sid)
     stored_ef = sinks.read_partition(spark, root, "event_fires", "stream_id", sid)
     if stored_ev is None or stored_ef is None:
-        r = reconcile(inp, stream)
+        r = reconcile(inp, stream, root)
         write_events(spark, r, root)
         out = sinks.read_partition(spark, root, "event", "stream_id", sid)
         return out.withColumn("status", F.lit("new"))
-    sf = stream_fires(inp, stream.source_slugs)
+    sf = stream_fires(inp, stream.source_slugs, root)
     ws, we = F.lit(stream.window_start).cast("date"), F.lit(stream.window_end).cast("date")
     fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
     new = fires.join(stored_ef.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
@@ -335,8 +317,8 @@ def reconcile_stream(spark: SparkSession, data_dir: str, stream_id: int = DEFAUL
                      root: str | None = None) -> DataFrame:
     """Reconcile one stream and write its event tables; returns the stream's events."""
     inp = Inputs(spark, data_dir)
-    root = root or session.output_root(inp.spark)
-    r = reconcile(inp, _stream(inp, stream_id))
+    root = root or session.run_root(inp.spark, "stream")
+    r = reconcile(inp, _stream(inp, stream_id), root)
     write_events(inp.spark, r, root)
     return sinks.read_partition(inp.spark, root, "event", "stream_id", stream_id)
 
@@ -376,8 +358,8 @@ def export_stream_daily(spark: SparkSession, data_dir: str, stream_id: int = DEF
                         root: str | None = None) -> DataFrame:
     """Reconcile one stream and write its daily events and locations CSV files."""
     inp = Inputs(spark, data_dir)
-    root = root or session.output_root(inp.spark)
-    r = reconcile(inp, _stream(inp, stream_id))
+    root = root or session.run_root(inp.spark, "stream")
+    r = reconcile(inp, _stream(inp, stream_id), root)
     write_events(inp.spark, r, root)
     daily, _ = export_daily(inp, r, root)
     return daily
@@ -386,7 +368,7 @@ def export_stream_daily(spark: SparkSession, data_dir: str, stream_id: int = DEF
 def reconcile_auto_streams(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Purge, reconcile and export every stream marked for automatic reconciliation."""
     inp = Inputs(spark, data_dir)
-    root = root or session.output_root(inp.spark)
+    root = root or session.run_root(inp.spark, "streams")
     reg = cfg.register_streams(inp.t.stream_configs, inp.t.source_configs)
     auto = inp.t.stream_configs.where("auto_reconcile").join(reg, "stream_id").select(
         "stream_id", "stream_slug", "resolved"
@@ -396,7 +378,7 @@ def reconcile_auto_streams(spark: SparkSession, data_dir: str, root: str | None
         if not a["resolved"]:
             rows.append((a["stream_id"], a["stream_slug"], "unresolved", 0, 0, 0))
             continue
-        r = reconcile(inp, _stream(inp, a["stream_id"]))
+        r = reconcile(inp, _stream(inp, a["stream_id"]), root)
         write_events(inp.spark, r, root)
         daily, locs = export_daily(inp, r, root)
         n_ev = sinks.read_partition(inp.spark, root, "event", "stream_id", a["stream_id"]).count()

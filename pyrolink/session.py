@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -101,3 +102,19 @@ def output_root(spark: SparkSession) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "pyrolink-output")
+
+
+def run_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables inside :func:`output_root`.
+
+    Jobs called without an output folder write here, so repeated calls never
+    append to each other's tables.
+    """
+    return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local or distributed)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
