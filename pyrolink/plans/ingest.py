@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyrolink.functions import dates, geo
 from pyrolink.functions import rings as R
-from pyrolink.functions.geo import ACRE_M2, DEFAULT_PIXEL_ACRES
+from pyrolink.functions.geo import DEFAULT_PIXEL_ACRES
 from pyrolink.operators import ingest, layers
 from pyrolink.plans import sqltext
 from pyrolink.plans.common import Inputs

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from pyrolink import session
 from pyrolink.functions import geo
-from pyrolink.functions import rings as R
 from pyrolink.functions.geo import ACRE_M2
 from pyrolink.functions.text import text_id, title_case
 from pyrolink.operators import events as ev
@@ -32,14 +31,12 @@ from pyrolink.operators import reconcile as rc
 from pyrolink.operators.geometry import union_area_by_group
 from pyrolink.operators.sequence import number_rows
 from pyrolink.operators import clump
-from pyrolink.plans import ground as G
 from pyrolink.plans import loads
 from pyrolink.plans import perimeters as P
 from pyrolink.plans import satellite as S
 from pyrolink.plans.common import Inputs
 from pyrolink.sources import configs as cfg
 from pyrolink.sources import sinks
-from pyrolink.sources.scan import SATELLITE_FIRE_NAME
 
 DEFAULT_STREAM_ID = 2
 EVENT_TABLES = ("event", "event_fires", "event_day")
