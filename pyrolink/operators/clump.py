@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyrolink import session
 from pyrolink.functions.geo import ACRE_M2, DEFAULT_PIXEL_ACRES, project, radius_from_acres
 from pyrolink.operators.components import connected_components
 from pyrolink.operators.spatial_join import box_pairs, prefixed, with_disc_box
@@ -89,10 +90,18 @@ def clump_edges(nodes: DataFrame, cell: float = CLUMP_CELL_M) -> DataFrame:
 
 
 def clump_nodes(nodes: DataFrame, cell: float = CLUMP_CELL_M) -> DataFrame:
-    """Nodes with ``clump_id``: the smallest det_id of their same-day component."""
+    """Nodes with ``clump_id``: the smallest det_id of their same-day component.
+
+    The nodes feed both sides of the pair join and the final labelling, so
+    they are written once (reliable checkpoint) instead of re-scanning and
+    re-aggregating the detections for each use; the labelled result is
+    written once too, since every later stage reads it.
+    """
+    session.checkpoint_dir(nodes.sparkSession)
+    nodes = nodes.checkpoint()
     edges = clump_edges(nodes, cell).select(F.col("a_node").alias("u"), F.col("b_node").alias("v"))
     labelled = connected_components(nodes, edges, node="node")
-    return labelled.withColumn("clump_id", F.col("component.det_id")).drop("component")
+    return labelled.withColumn("clump_id", F.col("component.det_id")).drop("component").checkpoint()
 
 
 def clump_table(clumped: DataFrame, params: DataFrame, count_rows: bool = True) -> DataFrame:

@@ -44,6 +44,9 @@ def perimeter_records(inp: Inputs, valid: DataFrame | None = None) -> DataFrame:
 def perimeter_fires(inp: Inputs, recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(records with fire_id, directed overlap edges)."""
     recs = perimeter_records(inp) if recs is None else recs
+    # Written once: the records feed both sides of the overlap join, the id
+    # links and the labelling.
+    recs = recs.checkpoint()
     edges = assoc.overlap_edges(recs)
     links = edges.select(F.col("seed_id").alias("u"), F.col("other_id").alias("v")).unionByName(
         assoc.id_star_edges(recs).select("u", "v")
