@@ -181,9 +181,35 @@ LOADERS: dict[str, Loader] = {
 }
 
 
+# Clump and association methods that each built-in load carries out.
+BUILT_IN_METHODS = {
+    "points": ("daily_overlap", "space_time"),
+    "reports": ("identity", "incident_id"),
+    "polygons": ("identity", "perimeter"),
+}
+
+
 def register_loader(method: str, loader: Loader) -> None:
-    """Make ``method`` usable as an ingest method name in source configurations."""
+    """Make ``method`` usable as an ingest method name in source configurations.
+
+    A registered loader runs the whole load of its sources, including their
+    clumping and association, whatever method names they configure.
+    """
     LOADERS[method] = loader
+    BUILT_IN_METHODS.pop(method, None)
+
+
+def loader_for(c: cfg.SourceConfig) -> Loader:
+    """The load of a source by its configured method names; unknown names are an error."""
+    if c.ingest_method not in LOADERS:
+        raise ValueError(f"source {c.slug}: unknown ingest method {c.ingest_method!r}")
+    built_in = BUILT_IN_METHODS.get(c.ingest_method)
+    if built_in is not None and (c.clump_method, c.assoc_method) != built_in:
+        raise ValueError(
+            f"source {c.slug}: {c.ingest_method} loads clump by {built_in[0]!r} and associate by "
+            f"{built_in[1]!r}, not {c.clump_method!r} and {c.assoc_method!r}"
+        )
+    return LOADERS[c.ingest_method]
 
 
 def register(inp: Inputs, root: str) -> None:
@@ -204,10 +230,9 @@ def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None
     if slug not in inp.configs:
         raise ValueError(f"source {slug!r} is not registered")
     c = inp.configs[slug]
-    if c.ingest_method not in LOADERS:
-        raise ValueError(f"source {slug}: unknown ingest method {c.ingest_method!r}")
+    load = loader_for(c)
     register(inp, root)
-    return LOADERS[c.ingest_method](inp, c, root)
+    return load(inp, c, root)
 
 
 def has_source(spark: SparkSession, root: str, slug: str) -> bool:
@@ -223,9 +248,7 @@ def load_sources(inp: Inputs, root: str, slugs) -> None:
     register(inp, root)
     for slug in todo:
         c = inp.configs[slug]
-        if c.ingest_method not in LOADERS:
-            raise ValueError(f"source {slug}: unknown ingest method {c.ingest_method!r}")
-        LOADERS[c.ingest_method](inp, c, root)
+        loader_for(c)(inp, c, root)
 
 
 def ensure_loaded(inp: Inputs, root: str, slugs) -> None:
@@ -254,10 +277,9 @@ def load_sources_by_config(spark: SparkSession, data_dir: str, root: str | None
     root = root or session.run_root(inp.spark, "loads")
     register(inp, root)
     rows = []
+    loaders = {slug: loader_for(c) for slug, c in inp.configs.items()}
     for slug, c in sorted(inp.configs.items()):
-        if c.ingest_method not in LOADERS:
-            raise ValueError(f"source {slug}: unknown ingest method {c.ingest_method!r}")
-        LOADERS[c.ingest_method](inp, c, root)
+        loaders[slug](inp, c, root)
         counts = []
         for table in (f"raw_{c.ingest_method}", "clump", "fire"):
             counts.append(_stored(inp.spark, root, table, slug).count())

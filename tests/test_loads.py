@@ -199,3 +199,32 @@ def test_load_ground_source_brute_force(spark, sf0001):
         assert g.fire_name == modal(m[5] for m in ms)
         assert g.fire_type == modal(m[6] for m in ms)
         assert np.isclose(g.probability, 1 - cfg.false_alarm_rate)
+
+
+def test_methods_are_chosen_by_name(spark, sf0001):
+    import dataclasses
+
+    import pytest
+
+    from pyrolink.plans.common import Inputs
+
+    inp = Inputs(spark, sf0001)
+    for c in inp.configs.values():
+        assert loads.loader_for(c) is loads.LOADERS[c.ingest_method]
+    sat = inp.configs["sat_grass"]
+    with pytest.raises(ValueError, match="unknown ingest method"):
+        loads.loader_for(dataclasses.replace(sat, ingest_method="lidar"))
+    with pytest.raises(ValueError, match="clump by"):
+        loads.loader_for(dataclasses.replace(sat, clump_method="identity"))
+    calls = []
+
+    def my_load(inp_, c, root):
+        calls.append(c.slug)
+        return loads.load_points(inp_, c, root)
+
+    try:
+        loads.register_loader("my_points", my_load)
+        mine = dataclasses.replace(sat, ingest_method="my_points", clump_method="mine", assoc_method="mine")
+        assert loads.loader_for(mine) is my_load
+    finally:
+        loads.LOADERS.pop("my_points", None)
