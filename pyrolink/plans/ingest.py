@@ -328,3 +328,29 @@ SELECT source, perim_id, gis_acres * {sqltext.ACRE}, round(gis_acres * {sqltext.
 FROM perimeters WHERE gis_acres IS NOT NULL
 """
 
+
+
+# Reference SQL: per-source area checks over report and perimeter rows.
+VALIDATE_AREA_SQL = """
+WITH a AS (SELECT source, area AS a FROM incident_reports
+           UNION ALL SELECT source, gis_acres FROM perimeters)
+SELECT source, count(*) AS rows_in,
+       count(*) FILTER (WHERE a IS NULL) AS dropped_null,
+       count(*) FILTER (WHERE a <= 0) AS dropped_nonpositive,
+       count(*) FILTER (WHERE a > 0) AS rows_kept,
+       sum(a) FILTER (WHERE a > 0) AS kept_acres
+FROM a GROUP BY source
+"""
+
+# Reference SQL: date rules of reports and perimeters (missing end, inverted
+# interval, midnight start and end of day).
+DATE_RULES_SQL = f"""
+WITH d AS (SELECT source, report_id AS row_id, {sqltext.ymd('start_date')} AS s0,
+                  {sqltext.ymd('report_date')} AS e0 FROM incident_reports
+           UNION ALL SELECT source, perim_id, date_start, date_end FROM perimeters),
+n AS (SELECT source, row_id, s0, e0, coalesce(e0, s0) AS e FROM d WHERE s0 IS NOT NULL)
+SELECT source, row_id, CAST(least(s0, e) AS TIMESTAMP) AS start_ts,
+       CAST(e AS TIMESTAMP) + INTERVAL 86399 SECOND AS end_ts,
+       coalesce(e0 < s0, false) AS inverted
+FROM n
+"""

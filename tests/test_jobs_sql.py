@@ -131,3 +131,11 @@ def test_perimeter_fires_laws(spark, sf001):
     e = perimeters.perimeter_edges(spark, sf001).toPandas()
     comp = dict(zip(f.perim_id, f.fire_id))
     assert all(comp[a] == comp[b] for a, b in zip(e.seed_id, e.other_id))
+
+
+def test_area_and_date_rules_sql(spark, sf001, data_root):
+    odd = os.path.join(data_root, "odd")
+    for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
+        con = duck(d)
+        same(ingest.validate_area(spark, d), con.execute(ingest.VALIDATE_AREA_SQL).df(), ["source"])
+        same(ingest.date_rules(spark, d), con.execute(ingest.DATE_RULES_SQL).df(), ["source", "row_id"])
