@@ -354,3 +354,10 @@ SELECT source, row_id, CAST(least(s0, e) AS TIMESTAMP) AS start_ts,
        coalesce(e0 < s0, false) AS inverted
 FROM n
 """
+
+# Reference SQL: the detection rows of the default source, unchanged.
+SCAN_BY_SOURCE_SQL = """
+SELECT det_id, year_day, lat, lon, method, frp, confidence, fire_type, tile, source,
+       timezone('UTC', ingest_time) AS ingest_time, scan_file
+FROM detections WHERE source = 'sat_crops'
+"""

@@ -23,3 +23,17 @@ def stream_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed source name of each stream with its match status."""
     t = Tables(spark, data_dir)
     return cfg.stream_source_matches(t.stream_configs, t.source_configs)
+
+
+# Reference SQL: each listed source name of each stream against the registry
+# (lower-cased, trimmed names), with the match status.
+STREAM_SOURCES_SQL = """
+WITH l AS (SELECT stream_id, unnest(sources) AS listed_name,
+                  generate_subscripts(sources, 1) AS position FROM stream_configs),
+m AS (SELECT l.stream_id, l.position, l.listed_name, c.source_id
+      FROM l LEFT JOIN source_configs c ON lower(trim(c.name)) = lower(trim(l.listed_name)))
+SELECT stream_id, CAST(position AS INTEGER) AS position, listed_name,
+       CASE WHEN count(source_id) = 1 THEN min(source_id) END AS matched_id,
+       CASE count(source_id) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status
+FROM m GROUP BY stream_id, position, listed_name
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-from pyrolink.plans import clumps, ground, ingest, perimeters, satellite
+from pyrolink.plans import clumps, ground, ingest, perimeters, registry, satellite
 from pyrolink.sources.tables import INPUT_TABLES
 
 
@@ -139,3 +139,13 @@ def test_area_and_date_rules_sql(spark, sf001, data_root):
         con = duck(d)
         same(ingest.validate_area(spark, d), con.execute(ingest.VALIDATE_AREA_SQL).df(), ["source"])
         same(ingest.date_rules(spark, d), con.execute(ingest.DATE_RULES_SQL).df(), ["source", "row_id"])
+
+
+def test_registry_and_scan_sql(spark, sf001, data_root):
+    odd = os.path.join(data_root, "odd")
+    for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
+        con = duck(d)
+        same(registry.stream_sources(spark, d), con.execute(registry.STREAM_SOURCES_SQL).df(), ["stream_id", "position"])
+        got = ingest.scan_by_source(spark, d)
+        want = con.execute(ingest.SCAN_BY_SOURCE_SQL).df()
+        same(got, want, list(want.columns))
