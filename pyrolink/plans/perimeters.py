@@ -172,3 +172,9 @@ def fires_in_window(fires: DataFrame, slugs, window_start, window_end, exclude:
     if exclude is not None:
         sel = sel.join(exclude.select("fire_id"), "fire_id", "left_anti")
     return sel
+
+
+# Reference SQL: each perimeter row as its own clump with its fire key.
+CLUMP_FIRE_ID_SQL = """
+SELECT perim_id AS clump_id, source, upper(trim(coalesce(fire_id, ''))) AS fire_key FROM perimeters
+"""

@@ -146,6 +146,7 @@ def test_registry_and_scan_sql(spark, sf001, data_root):
     for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
         con = duck(d)
         same(registry.stream_sources(spark, d), con.execute(registry.STREAM_SOURCES_SQL).df(), ["stream_id", "position"])
+        same(perimeters.clump_fire_id(spark, d), con.execute(perimeters.CLUMP_FIRE_ID_SQL).df(), ["clump_id"])
         got = ingest.scan_by_source(spark, d)
         want = con.execute(ingest.SCAN_BY_SOURCE_SQL).df()
         same(got, want, list(want.columns))
