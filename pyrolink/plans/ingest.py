@@ -361,3 +361,19 @@ SELECT det_id, year_day, lat, lon, method, frp, confidence, fire_type, tile, sou
        timezone('UTC', ingest_time) AS ingest_time, scan_file
 FROM detections WHERE source = 'sat_crops'
 """
+
+# Reference SQL: one clump per valid report or perimeter with its ruled dates.
+CLUMP_IDENTITY_SQL = f"""
+WITH r AS (
+  SELECT report_id AS clump_id, source, {sqltext.ymd('start_date')} AS s0,
+         {sqltext.ymd('report_date')} AS e0, area AS a
+  FROM incident_reports
+  WHERE {sqltext.ymd('start_date')} IS NOT NULL AND area > 0 AND {sqltext.valid_loc('latitude', 'longitude')}
+  UNION ALL
+  SELECT perim_id, source, date_start, date_end, gis_acres FROM perimeters
+  WHERE date_start IS NOT NULL AND gis_acres > 0
+    AND len(list_filter(coalesce(rings, []), lambda x: len(list_distinct(x)) >= 3)) > 0)
+SELECT clump_id, source, least(s0, coalesce(e0, s0)) AS start_date, coalesce(e0, s0) AS end_date,
+       a * {sqltext.ACRE} AS area_m2
+FROM r
+"""

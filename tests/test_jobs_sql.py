@@ -150,3 +150,10 @@ def test_registry_and_scan_sql(spark, sf001, data_root):
         got = ingest.scan_by_source(spark, d)
         want = con.execute(ingest.SCAN_BY_SOURCE_SQL).df()
         same(got, want, list(want.columns))
+
+
+def test_clump_identity_sql(spark, sf001, data_root):
+    odd = os.path.join(data_root, "odd")
+    for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
+        want = duck(d).execute(ingest.CLUMP_IDENTITY_SQL).df()
+        same(ingest.clump_identity(spark, d), want, ["source", "clump_id"])
