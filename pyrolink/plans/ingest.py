@@ -377,3 +377,21 @@ SELECT clump_id, source, least(s0, coalesce(e0, s0)) AS start_date, coalesce(e0,
        a * {sqltext.ACRE} AS area_m2
 FROM r
 """
+
+# Reference SQL: per source, the days that start or end identity clumps.
+ACTIVITY_DAYS_SQL = f"""
+WITH c AS ({CLUMP_IDENTITY_SQL}),
+ev AS (SELECT source, start_date AS day, 1 AS s, 0 AS e FROM c
+       UNION ALL SELECT source, end_date, 0, 1 FROM c)
+SELECT source, day, CAST(sum(s) AS BIGINT) AS n_starts, CAST(sum(e) AS BIGINT) AS n_ends
+FROM ev GROUP BY source, day
+"""
+
+# Reference SQL: identity clumps spread over their days, area split equally.
+MULTIDAY_EXPAND_SQL = f"""
+WITH c AS ({CLUMP_IDENTITY_SQL})
+SELECT source, clump_id AS row_id,
+       CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day,
+       area_m2 / (datediff('day', start_date, end_date) + 1) AS area_m2
+FROM c
+"""

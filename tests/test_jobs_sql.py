@@ -155,5 +155,7 @@ def test_registry_and_scan_sql(spark, sf001, data_root):
 def test_clump_identity_sql(spark, sf001, data_root):
     odd = os.path.join(data_root, "odd")
     for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
-        want = duck(d).execute(ingest.CLUMP_IDENTITY_SQL).df()
-        same(ingest.clump_identity(spark, d), want, ["source", "clump_id"])
+        con = duck(d)
+        same(ingest.clump_identity(spark, d), con.execute(ingest.CLUMP_IDENTITY_SQL).df(), ["source", "clump_id"])
+        same(ingest.activity_days(spark, d), con.execute(ingest.ACTIVITY_DAYS_SQL).df(), ["source", "day"])
+        same(ingest.multiday_expand(spark, d), con.execute(ingest.MULTIDAY_EXPAND_SQL).df(), ["source", "row_id", "day"])
