@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pyrolink.functions.text import fire_key
 from pyrolink.operators import assoc
+from pyrolink.plans import sqltext
 from pyrolink.plans.common import Inputs
 
 
@@ -87,3 +88,36 @@ def fire_table(f: DataFrame) -> DataFrame:
         "fire_id", "source", "fire_key", "start_date", "end_date", "n_reports", "area_m2",
         "fire_name", "fire_type", (1 - F.col("far")).alias("probability"),
     )
+
+
+# Reference SQL: reports linked by equal incident key and overlapping windows.
+# Sorted by start within a key, a report joins the running island unless it
+# starts after every earlier report's end plus the larger of the back and
+# forward days; fires are the islands, blank keys stay alone.
+ASSOC_BY_ID_SQL = f"""
+WITH r AS (
+  SELECT report_id, source, area, upper(trim(coalesce(incident_number, ''))) AS fire_key,
+         {sqltext.ymd('start_date')} AS s0, {sqltext.ymd('report_date')} AS e0
+  FROM incident_reports
+  WHERE {sqltext.ymd('start_date')} IS NOT NULL AND area > 0
+    AND {sqltext.valid_loc('latitude', 'longitude')}),
+o AS (
+  SELECT report_id, source, fire_key, area, least(s0, coalesce(e0, s0)) AS s, coalesce(e0, s0) AS e FROM r),
+v AS (
+  SELECT o.report_id, o.source, o.fire_key, o.s,
+         CASE WHEN o.e - o.s = 0 OR o.area / (o.e - o.s) <= 10 THEN o.s ELSE o.e END AS e,
+         greatest(coalesce(c.back_days, 0), coalesce(c.forward_days, 0)) AS gap
+  FROM o LEFT JOIN source_configs c ON c.slug = o.source),
+k AS (
+  SELECT *, max(e + gap) OVER (PARTITION BY source, fire_key ORDER BY s, report_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM v WHERE fire_key <> ''),
+i AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source, fire_key ORDER BY s, report_id ROWS UNBOUNDED PRECEDING) AS island
+  FROM k),
+f AS (
+  SELECT report_id, fire_key, min(report_id) OVER (PARTITION BY source, fire_key, island) AS fire_id FROM i
+  UNION ALL SELECT report_id, fire_key, report_id FROM v WHERE fire_key = '')
+SELECT report_id, fire_key, fire_id, count(*) OVER (PARTITION BY fire_id) AS n_reports FROM f
+"""

@@ -159,3 +159,9 @@ def test_clump_identity_sql(spark, sf001, data_root):
         same(ingest.clump_identity(spark, d), con.execute(ingest.CLUMP_IDENTITY_SQL).df(), ["source", "clump_id"])
         same(ingest.activity_days(spark, d), con.execute(ingest.ACTIVITY_DAYS_SQL).df(), ["source", "day"])
         same(ingest.multiday_expand(spark, d), con.execute(ingest.MULTIDAY_EXPAND_SQL).df(), ["source", "row_id", "day"])
+
+
+def test_assoc_by_id_sql(spark, sf001, data_root):
+    odd = os.path.join(data_root, "odd")
+    for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
+        same(ground.assoc_by_id(spark, d), duck(d).execute(ground.ASSOC_BY_ID_SQL).df(), ["report_id"])
