@@ -121,3 +121,20 @@ f AS (
   UNION ALL SELECT report_id, fire_key, report_id FROM v WHERE fire_key = '')
 SELECT report_id, fire_key, fire_id, count(*) OVER (PARTITION BY fire_id) AS n_reports FROM f
 """
+
+# Reference SQL: per ground fire, the most frequent trimmed name and type
+# (blank and null ignored, ties to the smallest value).
+FIRE_MODAL_ATTRIBUTE_SQL = f"""
+WITH a AS ({ASSOC_BY_ID_SQL}),
+j AS (SELECT a.fire_id, trim(r.incident_name) AS nm, trim(r.incident_type) AS ty
+      FROM a JOIN incident_reports r USING (report_id)),
+n AS (SELECT fire_id, nm AS v, count(*) AS c FROM j WHERE nm IS NOT NULL AND nm <> '' GROUP BY fire_id, nm),
+t AS (SELECT fire_id, ty AS v, count(*) AS c FROM j WHERE ty IS NOT NULL AND ty <> '' GROUP BY fire_id, ty),
+bn AS (SELECT fire_id, v FROM (SELECT *, row_number() OVER (PARTITION BY fire_id ORDER BY c DESC, v) AS k FROM n)
+       WHERE k = 1),
+bt AS (SELECT fire_id, v FROM (SELECT *, row_number() OVER (PARTITION BY fire_id ORDER BY c DESC, v) AS k FROM t)
+       WHERE k = 1)
+SELECT f.fire_id, bn.v AS fire_name, bt.v AS fire_type
+FROM (SELECT DISTINCT fire_id FROM a) f
+LEFT JOIN bn USING (fire_id) LEFT JOIN bt USING (fire_id)
+"""

@@ -165,3 +165,4 @@ def test_assoc_by_id_sql(spark, sf001, data_root):
     odd = os.path.join(data_root, "odd")
     for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
         same(ground.assoc_by_id(spark, d), duck(d).execute(ground.ASSOC_BY_ID_SQL).df(), ["report_id"])
+        same(ground.fire_modal_attribute(spark, d), duck(d).execute(ground.FIRE_MODAL_ATTRIBUTE_SQL).df(), ["fire_id"])
