@@ -395,3 +395,25 @@ SELECT source, clump_id AS row_id,
        area_m2 / (datediff('day', start_date, end_date) + 1) AS area_m2
 FROM c
 """
+
+# Reference SQL: per-source load counts, each dropped row under its first
+# failing rule (date, area, location or shape), and the kept date range.
+INGEST_METRICS_SQL = f"""
+WITH d AS (
+  SELECT source, {sqltext.year_day('year_day')} AS s, true AS area_ok,
+         coalesce({sqltext.valid_loc('lat', 'lon')}, false) AS loc_ok FROM detections
+  UNION ALL
+  SELECT source, {sqltext.ymd('start_date')}, coalesce(area > 0, false),
+         coalesce({sqltext.valid_loc('latitude', 'longitude')}, false) FROM incident_reports
+  UNION ALL
+  SELECT source, date_start, coalesce(gis_acres > 0, false),
+         len(list_filter(coalesce(rings, []), lambda x: len(list_distinct(x)) >= 3)) > 0 FROM perimeters),
+f AS (SELECT *, s IS NOT NULL AND area_ok AND loc_ok AS kept FROM d)
+SELECT source, count(*) AS rows_read,
+       count(*) FILTER (WHERE s IS NULL) AS bad_date,
+       count(*) FILTER (WHERE s IS NOT NULL AND NOT area_ok) AS bad_area,
+       count(*) FILTER (WHERE s IS NOT NULL AND area_ok AND NOT loc_ok) AS bad_location,
+       count(*) FILTER (WHERE kept) AS rows_kept,
+       min(s) FILTER (WHERE kept) AS min_start, max(s) FILTER (WHERE kept) AS max_start
+FROM f GROUP BY source
+"""

@@ -159,6 +159,7 @@ def test_clump_identity_sql(spark, sf001, data_root):
         same(ingest.clump_identity(spark, d), con.execute(ingest.CLUMP_IDENTITY_SQL).df(), ["source", "clump_id"])
         same(ingest.activity_days(spark, d), con.execute(ingest.ACTIVITY_DAYS_SQL).df(), ["source", "day"])
         same(ingest.multiday_expand(spark, d), con.execute(ingest.MULTIDAY_EXPAND_SQL).df(), ["source", "row_id", "day"])
+        same(ingest.ingest_metrics(spark, d), con.execute(ingest.INGEST_METRICS_SQL).df(), ["source"])
 
 
 def test_assoc_by_id_sql(spark, sf001, data_root):
