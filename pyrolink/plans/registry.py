@@ -37,3 +37,23 @@ SELECT stream_id, CAST(position AS INTEGER) AS position, listed_name,
        CASE count(source_id) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status
 FROM m GROUP BY stream_id, position, listed_name
 """
+
+# Reference SQL: stream registry rows with slug, window, matched source ids
+# and whether every listed name resolved to exactly one source.
+REGISTER_STREAMS_SQL = f"""
+WITH m AS ({STREAM_SOURCES_SQL}),
+per AS (SELECT stream_id, list_sort(list_distinct(list(matched_id) FILTER (WHERE matched_id IS NOT NULL)))
+               AS source_ids, bool_and(status = 'ok') AS all_ok
+        FROM m GROUP BY stream_id),
+b AS (SELECT stream_id, regexp_replace(lower(trim(name)), '\\s+', '-', 'g') AS stream_slug,
+             CASE WHEN regexp_full_match(trim(start_date), '[0-9]{{8}}')
+                  THEN CAST(try_strptime(trim(start_date), '%Y%m%d') AS DATE) END AS window_start,
+             CASE WHEN regexp_full_match(trim(end_date), '[0-9]{{8}}')
+                  THEN CAST(try_strptime(trim(end_date), '%Y%m%d') AS DATE) END AS window_end
+      FROM stream_configs),
+d AS (SELECT *, count(*) OVER (PARTITION BY stream_slug) > 1 AS dup FROM b)
+SELECT stream_id, stream_slug, window_start, window_end,
+       coalesce(source_ids, CAST([] AS BIGINT[])) AS source_ids,
+       coalesce(all_ok, true) AND NOT dup AS resolved
+FROM d LEFT JOIN per USING (stream_id)
+"""

@@ -167,3 +167,15 @@ def test_assoc_by_id_sql(spark, sf001, data_root):
     for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
         same(ground.assoc_by_id(spark, d), duck(d).execute(ground.ASSOC_BY_ID_SQL).df(), ["report_id"])
         same(ground.fire_modal_attribute(spark, d), duck(d).execute(ground.FIRE_MODAL_ATTRIBUTE_SQL).df(), ["fire_id"])
+
+
+def test_register_streams_sql(spark, sf001, data_root):
+    odd = os.path.join(data_root, "odd")
+    for d in [sf001] + ([odd] if os.path.isdir(odd) else []):
+        want = duck(d).execute(registry.REGISTER_STREAMS_SQL).fetchall()
+        got = registry.register_streams(spark, d).collect()
+        assert _stream_rows(got) == _stream_rows(want)
+
+
+def _stream_rows(rows):
+    return sorted((r[0], r[1], r[2], r[3], tuple(r[4]), r[5]) for r in rows)
