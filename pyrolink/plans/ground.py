@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrolink.functions.text import fire_key
-from pyrolink.operators import assoc
+from pyrolink.operators import assoc, ordered
 from pyrolink.plans import sqltext
 from pyrolink.plans.common import Inputs
 
@@ -61,6 +61,34 @@ def assoc_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.join(n, "fire_id").select(F.col("row_id").alias("report_id"), "fire_key", "fire_id", "n_reports")
 
 
+def assoc_by_id_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid report with its fire by the seeded row-order fold of incident numbers.
+
+    Reports are taken in report-id order; an unlabelled report seeds and
+    labels every report of its source with the same incident key whose dates
+    overlap its window [start - back_days, end + forward_days], without
+    merging the classes those reports had.  The component fire of
+    :func:`assoc_by_id` is kept beside the ordered one.
+    """
+    inp = Inputs(spark, data_dir)
+    f = ground_fires(inp)
+    p = inp.params.select("source", "back_days", "forward_days")
+    link = F.when(F.col("fire_key") != "", F.concat_ws("\u0000", "source", "fire_key")).otherwise(F.lit(""))
+    rows = f.join(F.broadcast(p), "source", "left").select(
+        "row_id", link.alias("link_key"), "start_date", "end_date",
+        F.date_sub("start_date", F.coalesce("back_days", F.lit(0)).cast("int")).alias("window_start"),
+        F.date_add("end_date", F.coalesce("forward_days", F.lit(0)).cast("int")).alias("window_end"),
+    )
+    lab = ordered.windowed_key_fold(rows, "row_id")
+    per = lab.groupBy("l_row_id").agg(
+        F.min("row_id").alias("ordered_fire_id"), F.count(F.lit(1)).alias("n_reports")
+    )
+    return f.select("row_id", "fire_key", "fire_id").join(lab, "row_id").join(per, "l_row_id").select(
+        F.col("row_id").alias("report_id"), "fire_key", F.col("fire_id").alias("component_fire_id"),
+        F.col("l_row_id").alias("seed_report_id"), "ordered_fire_id", "n_reports",
+    )
+
+
 def fire_modal_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ground fire, the most common name and type over its reports."""
     f = ground_fires(Inputs(spark, data_dir))

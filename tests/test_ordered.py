@@ -162,3 +162,40 @@ def test_assoc_perimeter_ordered_matches_plain_fold_on_data(spark, sf0001):
     want = plain_row_fold(keys, edges)
     got = {row.perim_id: row.seed_perim_id for row in perimeters.assoc_perimeter_ordered(spark, sf0001).collect()}
     assert got == want
+
+
+def plain_key_fold(rows):
+    """rows: {id: (key, start, end, window_start, window_end)}.  Returns {id: label id}."""
+    order = sorted(rows)
+    label = {n: None for n in order}
+    for i in order:
+        if label[i] is not None:
+            continue
+        label[i] = i
+        key, _, _, ws, we = rows[i]
+        if not key:
+            continue
+        for j in order:
+            k, s, e, _, _ = rows[j]
+            if j != i and k == key and s <= we and e >= ws:
+                label[j] = i
+    return label
+
+
+def test_windowed_key_fold_matches_plain_fold(spark):
+    rnd = random.Random(5)
+    base = dt.date(2023, 6, 1)
+    rows = {}
+    for i in range(1, 80):
+        s = base + dt.timedelta(days=rnd.randrange(30))
+        e = s + dt.timedelta(days=rnd.randrange(4))
+        back, fwd = rnd.randrange(3), rnd.randrange(3)
+        rows[i] = (rnd.choice(["", "A", "B", "C"]), s, e, s - dt.timedelta(days=back), e + dt.timedelta(days=fwd))
+    want = plain_key_fold(rows)
+    df = spark.createDataFrame(
+        [(k, *v) for k, v in rows.items()],
+        "row_id bigint, link_key string, start_date date, end_date date, window_start date, window_end date",
+    )
+    for limit in (1000, 10):
+        got = {r.row_id: r.l_row_id for r in ordered.windowed_key_fold(df, "row_id", max_task_nodes=limit).collect()}
+        assert got == want
