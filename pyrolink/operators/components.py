@@ -54,12 +54,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node has either only larger neighbours or exactly one smaller one."""
-    smaller = e.groupBy(F.col("v").alias("n")).agg(F.count("*").alias("n_small"))
-    larger = e.select(F.col("u").alias("n")).distinct().withColumn("has_large", F.lit(True))
-    bad = smaller.join(larger, "n", "left").where(
-        (F.col("n_small") > 1) | F.col("has_large").isNotNull()
+    """True when every node has either only larger neighbours or exactly one smaller one.
+
+    One grouped aggregate over both orientations of the (u < v) edges counts
+    each node's smaller neighbours and flags a larger one.
+    """
+    ends = e.select(F.col("v").alias("n"), F.lit(1).alias("small"), F.lit(0).alias("large")).unionByName(
+        e.select(F.col("u").alias("n"), F.lit(0).alias("small"), F.lit(1).alias("large"))
     )
+    per = ends.groupBy("n").agg(F.sum("small").alias("n_small"), F.max("large").alias("has_large"))
+    bad = per.where((F.col("n_small") > 1) | ((F.col("n_small") >= 1) & (F.col("has_large") == 1)))
     return bad.limit(1).count() == 0
 
 
