@@ -199,3 +199,21 @@ def test_windowed_key_fold_matches_plain_fold(spark):
     for limit in (1000, 10):
         got = {r.row_id: r.l_row_id for r in ordered.windowed_key_fold(df, "row_id", max_task_nodes=limit).collect()}
         assert got == want
+
+
+def test_assoc_by_id_ordered_matches_plain_fold_on_data(spark, sf0001):
+    from pyrolink.plans import ground
+    from pyrolink.plans.common import Inputs
+
+    inp = Inputs(spark, sf0001)
+    f = ground.ground_fires(inp).collect()
+    p = {r.source: (r.back_days or 0, r.forward_days or 0) for r in inp.params.collect()}
+    rows = {}
+    for r in f:
+        back, fwd = p.get(r.source, (0, 0))
+        key = f"{r.source}/{r.fire_key}" if r.fire_key else ""
+        rows[r.row_id] = (key, r.start_date, r.end_date,
+                          r.start_date - dt.timedelta(days=int(back)), r.end_date + dt.timedelta(days=int(fwd)))
+    want = plain_key_fold(rows)
+    got = {r.report_id: r.seed_report_id for r in ground.assoc_by_id_ordered(spark, sf0001).collect()}
+    assert got == want
