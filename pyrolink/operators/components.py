@@ -14,7 +14,7 @@ short and a lost executor only recomputes the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrolink import session
@@ -35,21 +35,20 @@ def _normalise(edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     # Each node u links every larger neighbour to the smallest of u and its
-    # neighbours.  The minimum is a window over u, so the edges are shuffled
-    # once by u instead of a grouped minimum joined back on u.
+    # neighbours.  The minimum is a grouped aggregate joined back on u: partial
+    # minima are taken before the shuffle, and the join splits a hot centre.
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
-    out = both.select("u", "v", m.alias("m")).where(F.col("v") > F.col("u"))
-    return _normalise(out.select(F.col("v").alias("u"), F.col("m").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    larger = e.select("u", "v").join(least, "u")
+    return _normalise(larger.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # e is normalised (u < v): u is a smaller neighbour of v.  Each v links its
-    # smaller neighbours and itself to the smallest of them (window over v).
-    m = F.min("u").over(Window.partitionBy("v"))
-    w = e.select("u", "v", m.alias("m"))
-    to_min = w.select(F.col("u"), F.col("m").alias("v"))
-    centre = w.select(F.col("v").alias("u"), F.col("m").alias("v"))
+    # smaller neighbours and itself to the smallest of them.
+    least = e.groupBy("v").agg(F.min("u").alias("m"))
+    to_min = e.join(least, "v").select(F.col("u"), F.col("m").alias("v"))
+    centre = least.select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _normalise(to_min.unionByName(centre))
 
 
