@@ -9,12 +9,13 @@ private scratch folder.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -113,6 +114,21 @@ def run_root(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read from there.
+
+    Takes less room than a checkpoint, and the shuffles behind ``df`` are no
+    longer needed: the driver is asked to collect its garbage, upon which Spark
+    deletes their files.
+    """
+    spark = df.sparkSession
+    path = run_root(spark, name)
+    df.write.parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local or distributed)."""
     jvm = spark.sparkContext._jvm
