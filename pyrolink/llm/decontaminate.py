@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyrolink.llm import buffers
+from pyrolink.llm.suffixes import suffix_array
 
 WINDOW = 13
 BLOCK_BYTES = 4 << 20
@@ -58,22 +59,6 @@ def _keys(codes: np.ndarray) -> np.ndarray:
     return short[:-3] << np.uint64(48) | short[1:-2] << np.uint64(32) | short[2:-1] << np.uint64(16) | short[3:]
 
 
-def suffix_array(keys: np.ndarray, n: int, depth: int) -> np.ndarray:
-    """Places of the ``n`` suffixes in the order of their first ``depth`` words."""
-    order = np.argsort(keys[:n])
-    new = np.ones(n + 1, bool)  # whether a suffix differs from the one before it
-    new[1:n] = keys[order[1:]] != keys[order[:-1]]
-    for k in range(4, depth, 4):
-        tied = np.flatnonzero(~(new[:-1] & new[1:]))
-        if not len(tied):
-            break
-        group, key = np.cumsum(new[:-1])[tied], keys[order[tied] + k]
-        by = np.lexsort((key, group))
-        order[tied], key = order[tied][by], key[by]
-        new[tied[1:]] |= (key[1:] != key[:-1])
-    return order
-
-
 def _search(keys: np.ndarray, order: np.ndarray, wanted: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Range of the suffix array in which each wanted window occurs, by binary search."""
     low, high = np.zeros(len(size), np.int64), np.full(len(size), len(order))
@@ -114,7 +99,7 @@ def _queries(names: list[str], texts: list[str], window: int) -> Queries:
 def _matches(codes: np.ndarray, q: Queries, window: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a place in the shard and a window that occurs there."""
     keys = _keys(codes)
-    order = suffix_array(keys, len(codes), window)
+    order, _ = suffix_array(keys, np.arange(len(codes)), range(0, window, 4))
     wanted = _keys(q.codes)[q.start[:, None] + np.arange(0, window, 4)]
     low, high = _search(keys, order, wanted, q.size)
     found = np.repeat(np.arange(len(low)), high - low)

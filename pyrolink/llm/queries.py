@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrolink import session
-from pyrolink.llm import bpe, decontaminate, language, line_dedup, simhash
+from pyrolink.llm import bpe, decontaminate, language, line_dedup, repeats, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +25,19 @@ def language_model(documents: DataFrame) -> language.Model:
     return language.train(documents.where(~held_out()), "doc_id", "text", "lang")
 
 
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"), length=100)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the multi-line passages that stand in an earlier document already."""
     out = line_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
