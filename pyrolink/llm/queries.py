@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrolink import session
-from pyrolink.llm import bpe, decontaminate, language, line_dedup, repeats, simhash
+from pyrolink.llm import bpe, decontaminate, language, line_dedup, repeats, simhash, topk, toxicity, url_filter
+
+
+URL_RULES = [
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +46,27 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner products."""
+    rows = table(spark, data_dir, "embeddings").where(topk.usable("embedding"))
+    vectors = rows.select("vec_id", topk.quantized("embedding").alias("v"))
+    found = topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), "vec_id", "v", k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of three quarters of them."""
+    documents = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    lexicon = toxicity.learn_lexicon(documents.join(labels, "doc_id"), "text", "toxic")
+    rows = session.stored(toxicity.features(documents, lexicon), "toxicity")
+    labelled = rows.join(labels, "doc_id").withColumn("fold", F.crc32(F.reverse(F.col("doc_id").cast("string"))))
+    found = toxicity.score(rows, toxicity.train(labelled, lexicon, "toxic"))
+    return found.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the multi-line passages that stand in an earlier document already."""
     out = line_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -65,6 +94,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is wanted, by rules or else by the words of its host and path."""
+    return url_filter.judge(table(spark, data_dir, "pages"), URL_RULES)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     tokens = bpe.encode(table(spark, data_dir, "documents"), decoded=True)
