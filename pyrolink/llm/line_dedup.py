@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyrolink import session
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row, however often it is named."""
@@ -68,7 +70,7 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     chunks = chunks.withColumn("h", F.xxhash64("chunk"))
     often = chunks.groupBy("h").count().where("count > 1").select("h")
-    found = chunks.join(often, "h")
+    found = session.stored(chunks.join(often, "h"), "chunks")
     place = F.struct("key", "start")
     first = found.groupBy("h", "chunk").agg(F.min(place).alias("first"))
     later = found.join(first, ["h", "chunk"]).where(place != F.col("first"))
