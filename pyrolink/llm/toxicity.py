@@ -77,6 +77,15 @@ def _terms(column: pa.Array):
     return raw, starts, count, whole, stem, hidden
 
 
+def sample(labels: DataFrame, key: str, rows: int = 20_000) -> DataFrame:
+    """At most ``rows`` labels, chosen by a hash of ``key``.
+
+    The bound keeps labels small enough to be sent to the tasks that read the
+    texts, so that texts need not be shuffled to learn from them.
+    """
+    return labels.orderBy(F.xxhash64(key), key).limit(rows)
+
+
 def learn_lexicon(labelled: DataFrame, text: str, label: str, terms: int = 5000) -> Lexicon:
     """The up to ``terms`` words and word beginnings that tell toxic documents most clearly.
 
