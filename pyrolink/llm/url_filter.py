@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyrolink import session
+
 #: Words of hosts that offer gambling, drugs, adult content or loans.
 TELLING = "adult bet bets casino gambling loan loans pharma pill pills poker porn sex slots spam viagra xxx".split()
 LONGEST_WORD = 20
@@ -49,10 +51,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def word_counts(texts: DataFrame, text: str, names: DataFrame) -> DataFrame:
-    """``(word, n)``: how often each word stands in pages, tags left out, or alone between the signs of a host."""
+    """``(word, n)``: how often each word stands in pages, tags left out.
+
+    Hosts with hyphens spell their words apart and count as text too.
+    """
     plain = F.regexp_replace(F.lower(F.col(text)), r"<[^>]*>", " ")
     found = texts.select(F.explode(F.split(plain, "[^a-z]+")).alias("word"))
-    found = found.unionByName(names.select(F.explode(F.split("host", "[^a-z]+")).alias("word")))
+    found = found.unionByName(names.where("host like '%-%'").select(F.explode(F.split("host", "[^a-z]+")).alias("word")))
     found = found.where(F.length("word").between(1, LONGEST_WORD))
     return found.groupBy("word").agg(F.count("*").alias("n"))
 
@@ -117,7 +122,7 @@ def judge(
     shape = F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower(path(url)), r"\d+", " 0 "), "[^a-z0]+"), lambda w: w != ""))
     urls = pages.select(F.col(key).alias(key), host(url).alias("host"), path(url).alias("path"), F.array_join(shape, " ").alias("shape"))
     names = urls.groupBy("host").agg(F.count("*").alias("pages"))
-    hosts = segmented(names, word_counts(pages, text, names))
+    hosts = segmented(names, session.stored(word_counts(pages, text, names), "words"))
     kinds = urls.groupBy("host", "shape").count().join(hosts, "host", "left")
     words = F.concat(F.coalesce("words", F.array().cast("array<string>")), F.filter(F.split("shape", " "), lambda w: w != ""))
     told = F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, telling))), F.lit(False))
