@@ -80,21 +80,18 @@ def conversations(messages: DataFrame, key: str = "message_id", order: str = "se
     """
     messages = messages.where(F.col(key).isNotNull() & F.col(order).isNotNull()).dropDuplicates([key])
     parent = session.stored(replies(messages, key, order, text), "replies")
-    # Every round doubles the distance that a message looks back.
-    reach = parent.select(F.col(key).alias("at"), F.col("parent").alias("up"), F.lit(1).alias("steps"))
-    while True:
+    # Every round doubles the distance that a message looks back; those that
+    # have reached the first message of their conversation rest.
+    reach = parent.select(F.col(key).alias("at"), F.col("parent").alias("up"), F.lit(1).alias("steps"), F.lit(True).alias("open"))
+    while not reach.where("open").isEmpty():
         above = reach.select(F.col("at").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
-        joined = reach.join(above, "up", "left")
-        moved = joined.select(
+        moved = reach.where("open").join(above, "up", "left").select(
             "at",
             F.coalesce("next", "up").alias("up"),
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.col("next").isNotNull().alias("moved"),
+            F.col("next").isNotNull().alias("open"),
         )
-        moved = session.stored(moved, "conversations")
-        reach = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
+        reach = session.stored(reach.where("not open").unionByName(moved), "conversations")
     roots = reach.withColumnRenamed("at", "root_key").join(parent.withColumnRenamed(key, "root_key"), "root_key")
     out = messages.join(roots, F.col(key) == F.col("root_key"), "left")
     return out.select(

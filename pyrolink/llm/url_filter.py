@@ -115,8 +115,8 @@ def judge(
 
     ``verdict`` is that of the longest rule that fits, else ``block`` where the
     log odds ``score`` of the words are positive and ``allow`` elsewhere.  URLs
-    that are null or have no ``://`` have an empty host and path and score like
-    any other without words.
+    that are null or have no ``://`` have an empty host and path; without words
+    the score is 0.
     """
     # Numbers in paths say nothing about a site: each digit counts as the word "0".
     shape = F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower(path(url)), r"\d+", " 0 "), "[^a-z0]+"), lambda w: w != ""))
@@ -145,6 +145,6 @@ def judge(
     )
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     out = urls.join(scores, ["host", "shape"], "left").withColumn("fits", rule)
-    score = F.coalesce("score", F.lit(prior))
+    score = F.coalesce("score", F.lit(0.0))
     verdict = F.coalesce("fits.verdict", F.when(score > 0, "block").otherwise("allow"))
     return out.select(key, "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"), score.alias("score"))
