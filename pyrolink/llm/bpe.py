@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyrolink.llm import buffers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 8 << 20
+CACHE_BYTES = 3 << 20
 
 _CUT = 0xFF  # never occurs in UTF-8
 _BLANK = np.zeros(256, bool)

@@ -56,11 +56,10 @@ class Model(NamedTuple):
 @lru_cache(maxsize=1)
 def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every code point: whether it is a letter, its lower case and its script."""
-    everything = [chr(i) for i in range(0x110000)]
-    letter = np.fromiter(map(str.isalpha, everything), bool, len(everything))
+    letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
     lower = np.arange(0x110000, dtype=np.uint32)
     for i in np.flatnonzero(letter).tolist():
-        small = everything[i].lower()
+        small = chr(i).lower()
         if len(small) == 1:
             lower[i] = ord(small)
     names = list(SCRIPTS)
@@ -88,7 +87,7 @@ def _words(texts: pa.Array) -> _Words:
     low = np.where(is_letter, lower[chars], np.uint32(0x20))
     h = low[:-2] * np.uint32(0x9E3779B1) ^ low[1:-1] * np.uint32(0x85EBCA77) ^ low[2:] * np.uint32(0xC2B2AE3D)
     h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    return _Words(begin, end, count, starts, (h >> np.uint32(16)).astype(np.int64), script[chars[begin]])
+    return _Words(begin, end, count, starts, (h >> np.uint32(16)).astype(np.uint16), script[chars[begin]])
 
 
 def _per_word(values: np.ndarray, w: _Words) -> np.ndarray:
@@ -188,7 +187,7 @@ def identify(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, scripts = shared.value
         names = np.array([*languages, UNKNOWN], object)
-        size = max(1 << 16, (32 << 20) // max(n_labels, 4))
+        size = max(1 << 16, (10 << 20) // max(n_labels, 4))
         for part in buffers.slices(batches, "text", size):
             w = _words(part.column("text"))
             n_docs, doc = part.num_rows, np.repeat(np.arange(part.num_rows), w.count)
