@@ -123,9 +123,9 @@ def bbox(rings: Column) -> tuple[Column, Column, Column, Column]:
 
 
 def outer_ring_mean(rings: Column) -> tuple[Column, Column]:
-    """Mean of the distinct vertices of the first ring."""
-    pts = F.array_distinct(F.element_at(rings, 1))
+    """Mean of the distinct vertices of the first ring; null for a shape without one."""
+    pts = F.array_distinct(F.try_element_at(rings, F.lit(1)))
     n = F.size(pts)
     sx = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["x"])
     sy = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["y"])
-    return sx / n, sy / n
+    return F.try_divide(sx, n), F.try_divide(sy, n)

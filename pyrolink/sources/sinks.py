@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyrolink import session
 from pyrolink.sources.configs import DATA_POLICIES
 
 
@@ -40,7 +41,6 @@ def write_table(df: DataFrame, root: str, table: str) -> None:
 def read_partition(spark: SparkSession, root: str, table: str, key: str, value) -> DataFrame | None:
     """Rows of one partition of ``root/table``, or None when the table does not exist."""
     path = table_dir(root, table)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not session.path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col(key) == value)
