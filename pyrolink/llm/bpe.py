@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyrolink.llm import buffers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_BYTES = 3 << 20
+CACHE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
 
 _CUT = 0xFF  # never occurs in UTF-8
 _BLANK = np.zeros(256, bool)
@@ -141,7 +142,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
-        for part in buffers.slices(batches, "text"):
+        for part in buffers.slices(batches, "text", SLICE_BYTES):
             ids, counts = codec.encode(*buffers.utf8(part.column("text")))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             columns = [part.column("key"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
