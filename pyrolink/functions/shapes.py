@@ -7,8 +7,8 @@ paired or grouped, one small shape (or one disc and its neighbours) per row:
   of a union of discs, from the arcs of its circle no neighbour covers
   (Green's theorem), so a union's area and centroid are sums over discs.
 * ``polygon_overlap_area``: area shared by two even-odd polygons, by a slab
-  sweep between vertex abscissae (exact when the boundaries do not cross; a
-  proper crossing already implies shared interior).
+  sweep between the abscissae of vertices and crossings; ``polygons_overlap``
+  tells whether there is any.
 * ``polygon_distance``, ``point_polygon_distance``: Euclidean distance between
   shapes, 0 when they touch or overlap.
 * ``simplify_ring``: Douglas-Peucker with a validity guard.
@@ -109,17 +109,24 @@ def _edges(xs, ys, sizes) -> np.ndarray:
     return np.vstack(out) if out else np.zeros((0, 4))
 
 
-def _proper_cross(ea: np.ndarray, eb: np.ndarray) -> bool:
-    """Whether some edge of ``ea`` crosses some edge of ``eb`` at interior points."""
-    if len(ea) == 0 or len(eb) == 0:
-        return False
+def _crossings(ea: np.ndarray, eb: np.ndarray, slack: float) -> np.ndarray:
+    """Abscissae where edges cross with every end at least ``slack`` off the other edge's line."""
     ax, ay, bx, by = (ea[:, i][:, None] for i in range(4))
     cx, cy, dx, dy = (eb[:, i][None, :] for i in range(4))
+    la, lb = np.hypot(bx - ax, by - ay), np.hypot(dx - cx, dy - cy)
     d1 = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
     d2 = (bx - ax) * (dy - ay) - (by - ay) * (dx - ax)
     d3 = (dx - cx) * (ay - cy) - (dy - cy) * (ax - cx)
     d4 = (dx - cx) * (by - cy) - (dy - cy) * (bx - cx)
-    return bool(np.any((d1 * d2 < 0) & (d3 * d4 < 0)))
+    clear = (np.minimum(abs(d1), abs(d2)) > slack * la) & (np.minimum(abs(d3), abs(d4)) > slack * lb)
+    i, j = np.nonzero((d1 * d2 < 0) & (d3 * d4 < 0) & clear)
+    t = d3[i, j] / (d3[i, j] - d4[i, j])
+    return ea[i, 0] + t * (ea[i, 2] - ea[i, 0])
+
+
+def _rounding(ea: np.ndarray, eb: np.ndarray) -> float:
+    """Distance by which rounded coordinates of these edges may be off."""
+    return 32 * np.finfo(float).eps * max(float(np.abs(ea).max()), float(np.abs(eb).max()))
 
 
 def _touch_matrix(ea: np.ndarray, eb: np.ndarray) -> np.ndarray:
@@ -179,23 +186,38 @@ def _shared_length(ya: np.ndarray, yb: np.ndarray) -> float:
 
 
 def polygon_overlap_area(axs, ays, asizes, bxs, bys, bsizes) -> float:
-    """Area shared by two even-odd polygons; +inf when the boundaries cross properly."""
+    """Area shared by two even-odd polygons; 0 when it is within what rounding can cause."""
     ea, eb = _edges(axs, ays, asizes), _edges(bxs, bys, bsizes)
     if len(ea) == 0 or len(eb) == 0:
         return 0.0
-    if _proper_cross(ea, eb):
-        return math.inf
     x0 = max(min(ea[:, 0].min(), ea[:, 2].min()), min(eb[:, 0].min(), eb[:, 2].min()))
     x1 = min(max(ea[:, 0].max(), ea[:, 2].max()), max(eb[:, 0].max(), eb[:, 2].max()))
     if x1 <= x0:
         return 0.0
-    xs = np.unique(np.concatenate([ea[:, 0], eb[:, 0], [x0, x1]]))
+    # Between neighbouring vertices and crossings the shared height is linear in x.
+    xs = np.unique(np.concatenate([
+        ea[:, 0], eb[:, 0], [x0, x1], _crossings(ea, eb, 0.0), _crossings(ea, ea, 0.0), _crossings(eb, eb, 0.0)
+    ]))
     xs = xs[(xs >= x0) & (xs <= x1)]
     area = 0.0
     for lo, hi in zip(xs[:-1], xs[1:]):
         xm = (lo + hi) / 2
         area += (hi - lo) * _shared_length(_cover_at(xm, ea), _cover_at(xm, eb))
-    return area
+    outline = sum(float(np.hypot(e[:, 2] - e[:, 0], e[:, 3] - e[:, 1]).sum()) for e in (ea, eb))
+    return area if area > _rounding(ea, eb) * outline else 0.0
+
+
+def polygons_overlap(axs, ays, asizes, bxs, bys, bsizes) -> bool:
+    """Whether two even-odd polygons share interior; touching ones do not.
+
+    Boundaries that clearly cross share some; the area decides the rest.
+    """
+    ea, eb = _edges(axs, ays, asizes), _edges(bxs, bys, bsizes)
+    if len(ea) == 0 or len(eb) == 0:
+        return False
+    if len(_crossings(ea, eb, _rounding(ea, eb))):
+        return True
+    return polygon_overlap_area(axs, ays, asizes, bxs, bys, bsizes) > 0.0
 
 
 def ring_area(xs, ys, sizes) -> float:

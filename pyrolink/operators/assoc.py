@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 
 from pyrolink.functions import rings as R
 from pyrolink.operators.components import connected_components
-from pyrolink.operators.geometry import flat_rings, polygon_overlap_area
+from pyrolink.operators.geometry import flat_rings, polygons_overlap
 from pyrolink.operators.spatial_join import box_pairs, prefixed, with_disc_box
 
 ASSOC_CELL_M = 5000.0
 POLYGON_CELL_M = 10000.0
-# Shared area below this many square metres counts as touching, not overlap.
-OVERLAP_EPS_M2 = 1e-3
 
 
 def space_time_edges(members: DataFrame, seeds: DataFrame, cell: float = ASSOC_CELL_M) -> DataFrame:
@@ -142,8 +140,7 @@ def overlap_edges(polys: DataFrame, cell: float = POLYGON_CELL_M) -> DataFrame:
         & (F.col("a_miny") < F.col("b_maxy"))
         & (F.col("b_miny") < F.col("a_maxy"))
     )
-    area = polygon_overlap_area("a_xs", "a_ys", "a_sizes", "b_xs", "b_ys", "b_sizes")
-    hit = cand.withColumn("shared", area).where(F.col("shared") > OVERLAP_EPS_M2)
+    hit = cand.where(polygons_overlap("a_xs", "a_ys", "a_sizes", "b_xs", "b_ys", "b_sizes"))
     ab = hit.where("ab").select(
         F.col("a_source").alias("source"), F.col("a_row_id").alias("seed_id"), F.col("b_row_id").alias("other_id")
     )

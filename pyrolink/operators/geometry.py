@@ -101,18 +101,12 @@ def union_area_by_group(
     )
 
 
-@pandas_udf(T.DoubleType())
-def polygon_overlap_area(
+@pandas_udf(T.BooleanType())
+def polygons_overlap(
     axs: pd.Series, ays: pd.Series, asz: pd.Series, bxs: pd.Series, bys: pd.Series, bsz: pd.Series
 ) -> pd.Series:
-    """Shared area of two flattened polygons (+inf when boundaries cross properly)."""
-    return pd.Series(
-        [
-            shapes.polygon_overlap_area(a, b, c, d, e, f)
-            for a, b, c, d, e, f in zip(axs, ays, asz, bxs, bys, bsz)
-        ],
-        dtype="float64",
-    )
+    """Whether two flattened polygons share interior."""
+    return pd.Series([shapes.polygons_overlap(*pair) for pair in zip(axs, ays, asz, bxs, bys, bsz)], dtype="bool")
 
 
 @pandas_udf(T.DoubleType())

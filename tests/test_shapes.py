@@ -67,7 +67,7 @@ def test_polygon_overlap_area_rectangles():
     a = rect(0, 0, 2, 2)
     assert shapes.polygon_overlap_area(*a, *rect(2, 0, 3, 2)) == 0.0
     assert shapes.polygon_overlap_area(*a, *rect(0.5, 0.5, 1.5, 1.5)) == 1.0
-    assert math.isinf(shapes.polygon_overlap_area(*a, *rect(1, 1, 3, 3)))
+    assert abs(shapes.polygon_overlap_area(*a, *rect(1, 1, 3, 3)) - 1.0) < 1e-12
     assert abs(shapes.polygon_overlap_area(*a, *a) - 4.0) < 1e-12
     xs, ys, _ = rect(0, 0, 4, 4)
     hx, hy, _ = rect(1, 1, 3, 3)
@@ -76,6 +76,28 @@ def test_polygon_overlap_area_rectangles():
     assert abs(shapes.ring_area(*holed) - 12.0) < 1e-12
 
 
+def test_touching_polygons_do_not_overlap():
+    rng = np.random.default_rng(5)
+    for _ in range(500):
+        # Triangles on both sides of a random line, meeting at a corner on the other's edge.
+        p, d = rng.uniform(-2e6, 2e6, 2), rng.normal(size=2)
+        d /= np.hypot(*d)
+        n, size = np.array([-d[1], d[0]]), rng.uniform(10, 5000)
+        a = np.array([p, p + size * d, p + size * n, p])
+        corner = p + size * rng.uniform(0.1, 0.9) * d
+        b = np.array([corner, corner - size * n + size * d, corner - size * n, corner])
+        pa, pb = (a[:, 0], a[:, 1], [4]), (b[:, 0], b[:, 1], [4])
+        assert not shapes.polygons_overlap(*pa, *pb)
+        thin = b + 1e-3 * n
+        assert shapes.polygons_overlap(*pa, thin[:, 0], thin[:, 1], [4])
+
+
+def test_crossing_polygons_share_the_right_area():
+    # A diamond over a square leaves four corners of the square uncovered.
+    diamond = ([0, 1.5, 0, -1.5, 0], [-1.5, 0, 1.5, 0, -1.5], [5])
+    assert abs(shapes.polygon_overlap_area(*rect(-1, -1, 1, 1), *diamond) - (4 - 4 * 0.125)) < 1e-12
+
+
 def test_distances():
     a = rect(0, 0, 2, 2)
     assert shapes.polygon_distance(*a, *rect(5, 0, 6, 2)) == 3.0
