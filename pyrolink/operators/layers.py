@@ -96,3 +96,13 @@ def season_months(text: Column) -> Column:
     return F.transform(
         F.filter(parts, lambda s: s.rlike(r"^[0-9]+$")), lambda s: s.cast("int")
     )
+
+
+def season_type(points: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Points (lat, lon, month) with their season zone and ``fire_type``.
+
+    WF when the month is in the zone's season list; RX in other months, and
+    where no zone or no list applies.
+    """
+    wf = F.coalesce(F.array_contains(season_months(F.col("wf_season")), F.col("month")), F.lit(False))
+    return first_zone(points, seasons, ["wf_season"]).withColumn("fire_type", F.when(wf, "WF").otherwise("RX"))

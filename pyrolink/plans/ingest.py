@@ -157,11 +157,8 @@ def firetype_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     v = inp.valid_points.select(
         F.col("raw_id").alias("det_id"), "ingest_time", "lat", "lon", F.month("start_day").alias("month")
     )
-    z = layers.first_zone(v, inp.t.fire_seasons, ["wf_season"])
-    wf = F.coalesce(F.array_contains(layers.season_months(F.col("wf_season")), F.col("month")), F.lit(False))
-    return z.select(
-        "det_id", "ingest_time", F.col("month").cast("int").alias("month"), "zone_id",
-        F.when(wf, "WF").otherwise("RX").alias("fire_type"),
+    return layers.season_type(v, inp.t.fire_seasons).select(
+        "det_id", "ingest_time", F.col("month").cast("int").alias("month"), "zone_id", "fire_type"
     )
 
 

@@ -10,6 +10,7 @@ under the output folder, partitioned by source:
 * ``raw_clump``: raw-to-clump links (raw_id, ingest_time for detections),
   ``clump``: clumps;
 * ``clump_fire``: clump-to-fire links, ``fire``: fires;
+* ``fire_type_votes``: how many detections of a satellite fire have its type;
 * ``ingest_log``: rows read, dropped by rule and kept (appended per run);
 
 plus the ``source`` and ``weights`` registries.  Clumps and fires are always
@@ -19,7 +20,6 @@ consistent with the accumulated records.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from pyrolink.functions.geo import ACRE_M2, valid_lat_lon
 from pyrolink.operators import ingest
 from pyrolink.plans import ground as G
 from pyrolink.plans import perimeters as P
+from pyrolink.plans import registry
 from pyrolink.plans import satellite as S
 from pyrolink.plans.common import Inputs
 from pyrolink.sources import configs as cfg
@@ -54,7 +55,7 @@ def _log(raw: DataFrame, slug: str, bad_date, bad_area, bad_loc, root: str) -> N
         F.count(F.when(~F.col("d") & ~F.col("a") & F.col("l"), 1)).alias("bad_location"),
         F.count(F.when(~F.col("d") & ~F.col("a") & ~F.col("l"), 1)).alias("rows_kept"),
     ).withColumn("source", F.lit(slug)).withColumn("logged_at", F.current_timestamp())
-    sinks.write_partitioned(row, root, "ingest_log", "source", "append")
+    sinks.write_partition(row, root, "ingest_log", "source", slug, "append")
 
 
 def _stored(spark: SparkSession, root: str, table: str, slug: str) -> DataFrame:
@@ -70,12 +71,12 @@ def load_points(inp: Inputs, c: cfg.SourceConfig, root: str, detections: DataFra
     det = inp.t.detections if detections is None else detections
     raw = scan.scan_points(det.where(F.col("source") == c.slug), {c.slug: c})
     _log(raw, c.slug, raw["start_day"].isNull(), F.lit(False), ~valid_lat_lon(raw["lat"], raw["lon"]), root)
-    sinks.write_partitioned(ingest.valid_points(raw), root, "raw_points", "source", c.new_data_policy)
+    sinks.write_partition(ingest.valid_points(raw), root, "raw_points", "source", c.slug, c.new_data_policy)
     stored = _stored(spark, root, "raw_points", c.slug)
     run = S.run(inp, c.slug, pixel=True, count_rows=True, valid=stored)
-    sinks.write_partitioned(
+    sinks.write_partition(
         run.clumped.select(F.col("det_id").alias("raw_id"), "ingest_time", "clump_id", "source"),
-        root, "raw_clump", "source",
+        root, "raw_clump", "source", c.slug,
     )
     clumps = run.clumps
     clump_rows = clumps.select(
@@ -84,19 +85,29 @@ def load_points(inp: Inputs, c: cfg.SourceConfig, root: str, detections: DataFra
         F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
         F.lit("").alias("fire_key"), "source",
     )
-    _write_clumps(clump_rows, clumps.select("clump_id", "fire_id", "source"), root)
+    _write_clumps(clump_rows, clumps.select("clump_id", "fire_id", "source"), root, c.slug)
+    types = S.fire_types(
+        S.detection_types(inp, c, stored).join(
+            run.clumped.select("det_id", "ingest_time", "clump_id").join(
+                clumps.select("clump_id", "fire_id"), "clump_id"),
+            ["det_id", "ingest_time"],
+        )
+    )
+    sinks.write_partition(types.withColumn("source", F.lit(c.slug)), root, "fire_type_votes", "source", c.slug)
     fires = clumps.groupBy("fire_id", "source").agg(
         F.min("day").alias("start_date"),
         F.max("day").alias("end_date"),
         F.count(F.lit(1)).alias("n_clumps"),
         F.sum("n_detections").alias("n_members"),
         (F.sum("acres_sum") * ACRE_M2).alias("area_m2"),
+    ).join(
+        _stored(spark, root, "fire_type_votes", c.slug).select("fire_id", "fire_type"), "fire_id", "left"
     ).select(
         "fire_id", F.lit("").alias("fire_key"), "start_date", "end_date", "n_clumps", "n_members", "area_m2",
-        F.lit(SATELLITE_FIRE_NAME).alias("fire_name"), F.lit(None).cast("string").alias("fire_type"),
+        F.lit(SATELLITE_FIRE_NAME).alias("fire_name"), "fire_type",
         F.lit(1 - (c.false_alarm_rate or 0.0)).alias("probability"), "source",
     )
-    sinks.write_partitioned(fires, root, "fire", "source")
+    sinks.write_partition(fires, root, "fire", "source", c.slug)
     return _stored(spark, root, "fire", c.slug).select(
         "fire_id", "source", "start_date", "end_date", "n_clumps",
         F.col("n_members").alias("n_detections"), "area_m2", "probability",
@@ -110,25 +121,25 @@ def load_reports(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
     _log(raw, c.slug, raw["start_day"].isNull(), ~ingest.area_ok(raw["area_acres"]),
          ~valid_lat_lon(raw["lat"], raw["lon"]), root)
     valid = ingest.valid_reports(raw, override=True)
-    sinks.write_partitioned(valid.drop("area_m2"), root, "raw_reports", "source", c.new_data_policy)
+    sinks.write_partition(valid.drop("area_m2"), root, "raw_reports", "source", c.slug, c.new_data_policy)
     stored = ingest.valid_reports(_stored(spark, root, "raw_reports", c.slug).drop("start_date", "end_date"), override=True)
     f = G.ground_fires(inp, stored)
     clumps = f.select(
         F.col("row_id").alias("clump_id"), "start_date", "end_date", F.lit(1).cast("bigint").alias("n_members"),
         "area_m2", "lon", "lat", "fire_key", "fire_id", "source",
     )
-    sinks.write_partitioned(
+    sinks.write_partition(
         clumps.select(F.col("clump_id").alias("raw_id"), F.lit(None).cast("timestamp").alias("ingest_time"),
                       "clump_id", "source"),
-        root, "raw_clump", "source",
+        root, "raw_clump", "source", c.slug,
     )
-    _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root)
+    _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root, c.slug)
     t = G.fire_table(f)
     fires = t.select(
         "fire_id", "fire_key", "start_date", "end_date", F.col("n_reports").alias("n_clumps"),
         F.col("n_reports").alias("n_members"), "area_m2", "fire_name", "fire_type", "probability", "source",
     )
-    sinks.write_partitioned(fires, root, "fire", "source")
+    sinks.write_partition(fires, root, "fire", "source", c.slug)
     return _stored(spark, root, "fire", c.slug).select(
         "fire_id", "fire_key", "start_date", "end_date", F.col("n_members").alias("n_reports"), "area_m2",
         "fire_name", "fire_type", "probability",
@@ -140,8 +151,8 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
     spark = inp.spark
     raw = scan.scan_polygons(inp.t.perimeters.where(F.col("source") == c.slug), {c.slug: c})
     _log(raw, c.slug, raw["start_day"].isNull(), ~ingest.area_ok(raw["area_acres"]), ~raw["valid_shape"], root)
-    sinks.write_partitioned(ingest.valid_polygons(raw).drop("start_date", "end_date"), root, "raw_polygons", "source",
-                            c.new_data_policy)
+    sinks.write_partition(ingest.valid_polygons(raw).drop("start_date", "end_date"), root, "raw_polygons", "source",
+                          c.slug, c.new_data_policy)
     stored = ingest.valid_polygons(_stored(spark, root, "raw_polygons", c.slug))
     f, _ = P.perimeter_fires(inp, P.perimeter_records(inp, stored))
     mx, my = R.outer_ring_mean(F.col("rings"))
@@ -149,12 +160,12 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
         F.col("row_id").alias("clump_id"), "start_date", "end_date", F.lit(1).cast("bigint").alias("n_members"),
         "area_m2", mx.alias("lon"), my.alias("lat"), "fire_key", "fire_id", "source",
     )
-    sinks.write_partitioned(
+    sinks.write_partition(
         clumps.select(F.col("clump_id").alias("raw_id"), F.lit(None).cast("timestamp").alias("ingest_time"),
                       "clump_id", "source"),
-        root, "raw_clump", "source",
+        root, "raw_clump", "source", c.slug,
     )
-    _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root)
+    _write_clumps(clumps.drop("fire_id"), clumps.select("clump_id", "fire_id", "source"), root, c.slug)
     t = P.fire_table(f)
     fkey = f.groupBy("fire_id").agg(F.min("fire_key").alias("fire_key"))
     names = G.modal_value(f, "fire_id", "name", "fire_name")
@@ -163,15 +174,15 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
         "fire_id", "fire_key", "start_date", "end_date", F.col("n_perimeters").alias("n_clumps"),
         F.col("n_perimeters").alias("n_members"), "area_m2", "fire_name", "fire_type", "probability", "source",
     )
-    sinks.write_partitioned(fires, root, "fire", "source")
+    sinks.write_partition(fires, root, "fire", "source", c.slug)
     return _stored(spark, root, "fire", c.slug).select(
         "fire_id", "start_date", "end_date", F.col("n_members").alias("n_perimeters"), "area_m2", "probability"
     )
 
 
-def _write_clumps(clumps: DataFrame, links: DataFrame, root: str) -> None:
-    sinks.write_partitioned(clumps, root, "clump", "source")
-    sinks.write_partitioned(links, root, "clump_fire", "source")
+def _write_clumps(clumps: DataFrame, links: DataFrame, root: str, slug: str) -> None:
+    sinks.write_partition(clumps, root, "clump", "source", slug)
+    sinks.write_partition(links, root, "clump_fire", "source", slug)
 
 
 LOADERS: dict[str, Loader] = {
@@ -214,13 +225,11 @@ def loader_for(c: cfg.SourceConfig) -> Loader:
 
 def register(inp: Inputs, root: str) -> None:
     """Write the source registry and the weight table; invalid rows are an error."""
-    reg = cfg.register_sources(inp.t.source_configs)
+    reg = registry.write_sources(inp.t.source_configs, root)
     bad = reg.where(~F.col("valid")).select("source_id", "slug").collect()
     if bad:
         names = ", ".join(f"{b['slug']} (id {b['source_id']})" for b in bad)
         raise ValueError(f"invalid source configuration rows: {names}")
-    sinks.write_table(reg, root, "source")
-    sinks.write_table(cfg.weights(inp.t.source_configs), root, "weights")
 
 
 def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None = None) -> DataFrame:
@@ -237,7 +246,7 @@ def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None
 
 def has_source(spark: SparkSession, root: str, slug: str) -> bool:
     """Whether ``slug`` has a loaded fire table partition under ``root``."""
-    return session.path_exists(spark, os.path.join(sinks.table_dir(root, "fire"), f"source={slug}"))
+    return session.path_exists(spark, sinks.partition_dir(root, "fire", "source", slug))
 
 
 def load_sources(inp: Inputs, root: str, slugs) -> None:
@@ -261,6 +270,16 @@ def load_satellite_source(spark: SparkSession, data_dir: str, slug: str = "sat_g
     return load_source(spark, data_dir, slug)
 
 
+def satellite_fire_types(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load every satellite feed and return each fire's most common detection type with its votes."""
+    inp = Inputs(spark, data_dir)
+    root = root or session.run_root(inp.spark, "loads")
+    slugs = [c.slug for c in inp.sources_by_method("points")]
+    load_sources(inp, root, slugs)
+    votes = spark.read.parquet(sinks.table_dir(root, "fire_type_votes")).where(F.col("source").isin(slugs))
+    return votes.select("fire_id", "source", "fire_type", "n_detections", "n_typed", "n_votes")
+
+
 def load_ground_source(spark: SparkSession, data_dir: str, slug: str = "ground_reports") -> DataFrame:
     """Load the incident-report source end to end and return its fires."""
     return load_source(spark, data_dir, slug)

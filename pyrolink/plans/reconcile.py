@@ -46,7 +46,7 @@ EVENT_TABLES = ("event", "event_fires", "event_day")
 class StreamFires:
     """Fires of a stream's sources with their shape members and growth clumps."""
 
-    fires: DataFrame  # source, fire_id, start_date, end_date, area_m2, name, ftype, probability
+    fires: DataFrame  # source, fire_id, start_date, end_date, area_m2, name, ftype, probability, state (hash that changes with the fire)
     members: DataFrame  # reconcile.MEMBER_COLS
     clumps: DataFrame  # source, fire_id, clump_id, start_date, end_date, area_m2, lon, lat
     detections: DataFrame | None  # source, fire_id, clump_id, day, method, frp
@@ -77,6 +77,7 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
     fires = fire.select(
         "source", "fire_id", "start_date", "end_date", "area_m2",
         F.col("fire_name").alias("name"), F.col("fire_type").alias("ftype"), "probability",
+        F.xxhash64("start_date", "end_date", "n_members", F.round("area_m2"), "fire_name", "fire_type").alias("state"),
     )
     members, clumps, dets = [], [], None
 
@@ -186,7 +187,7 @@ def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame) ->
         .withColumn("stream_id", F.lit(stream.stream_id).cast("bigint"))
     )
     event_fires = fe.select(event_id.alias("event_id"), F.lit(stream.stream_id).cast("bigint").alias("stream_id"),
-                            "source", "fire_id")
+                            "source", "fire_id", "state")
     event_days = days.join(events.select("event", "event_id", "event_key"), "event").withColumn(
         "stream_id", F.lit(stream.stream_id).cast("bigint")
     )
@@ -202,7 +203,8 @@ def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFram
     """Purge stored events, then write the new ones.
 
     ``doomed`` (event_id, stream_id) names the stored events to drop; by
-    default every stored event of the stream overlapping its window.
+    default every stored event of the stream overlapping its window.  Stored
+    events that the run built again are replaced in any case.
     """
     s = r.stream
     new = {
@@ -215,14 +217,39 @@ def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFram
             "event_id", F.col("day").alias("event_date"), "lon", "lat", "daily_area_m2", "stream_id"
         ),
     }
-    stored = {t: sinks.read_partition(spark, root, t, "stream_id", s.stream_id) for t in EVENT_TABLES}
-    if all(v is not None for v in stored.values()):
+    stored = stored_events(spark, root, s.stream_id)
+    if stored is not None:
         if doomed is None:
             doomed = purge.doomed_events(stored["event"], s.stream_id, s.window_start, s.window_end, None)
-        kept = purge.purge(stored, doomed)
+        gone = doomed.select("event_id", "stream_id").unionByName(r.events.select("event_id", "stream_id"))
+        kept = purge.purge(stored, gone)
         new = {t: kept[t].select(*new[t].columns).unionByName(new[t]).checkpoint() for t in EVENT_TABLES}
-    for t in EVENT_TABLES:
-        sinks.write_partitioned(new[t], root, t, "stream_id", "replace")
+    write_event_tables(new, root, s.stream_id)
+
+
+def stored_events(spark: SparkSession, root: str, stream_id: int) -> dict[str, DataFrame] | None:
+    """The stored event tables of one stream, or None before its first run."""
+    stored = {t: sinks.read_partition(spark, root, t, "stream_id", stream_id) for t in EVENT_TABLES}
+    return None if any(v is None for v in stored.values()) else stored
+
+
+def write_event_tables(tables: dict[str, DataFrame], root: str, stream_id: int) -> None:
+    """Replace one stream's rows in each given event table."""
+    for name, df in tables.items():
+        sinks.write_partition(df, root, name, "stream_id", stream_id)
+
+
+def purge_events(spark: SparkSession, root: str, stream_id: int, window_start, window_end,
+                 keep: DataFrame | None = None) -> DataFrame:
+    """Rewrite a stream's event tables without its events in the window, sparing ``keep``; row counts per table."""
+    stored = stored_events(spark, root, stream_id)
+    if stored is None:
+        raise ValueError(f"stream {stream_id} has no stored events")
+    doomed = purge.doomed_events(stored["event"], stream_id, window_start, window_end, keep)
+    after = {t: df.checkpoint() for t, df in purge.purge(stored, doomed).items()}
+    counts = purge.purge_counts(stored, after)
+    write_event_tables(after, root, stream_id)
+    return counts
 
 
 # Source name of event nodes in an incremental run; never a source slug.
@@ -236,8 +263,10 @@ def _is_event_node(column: str) -> F.Column:
 def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFrame:
     """Reconcile fires that arrived since the stream's stored run into its events.
 
-    Fires already linked to a stored event of the stream are left out.  Each
-    stored event overlapping the window joins as one node whose shape is the
+    A stored event is stale when one of its fires has changed (grown, merged
+    or renamed) or vanished since: it is dropped, and what is left of its fires
+    counts as new.  Fires of other stored events are left out.  Each of those
+    events overlapping the window joins as one node whose shape is the
     union of its fires' shapes, with no date or location uncertainty (it
     reaches only what touches it; new fires reach it with their own source's
     uncertainty).  Connected components of the new fires and event nodes
@@ -248,13 +277,12 @@ def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFra
     events are resolved from all their fires exactly as in a full run.
 
     Returns the stream's stored events after the run with ``status``:
-    ``kept``, ``merged`` or ``new``.  Without stored events this is a full run.
+    ``kept``, ``merged`` (built again from fires of stored events) or ``new``.  Without stored events this is a full run.
     """
     spark = inp.spark
     sid = stream.stream_id
-    stored_ev = sinks.read_partition(spark, root, "event", "stream_id", sid)
-    stored_ef = sinks.read_partition(spark, root, "event_fires", "stream_id", sid)
-    if stored_ev is None or stored_ef is None:
+    stored = stored_events(spark, root, sid)
+    if stored is None:
         r = reconcile(inp, stream, root)
         write_events(spark, r, root)
         out = sinks.read_partition(spark, root, "event", "stream_id", sid)
@@ -262,11 +290,17 @@ def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFra
     sf = stream_fires(inp, stream.source_slugs, root)
     ws, we = F.lit(stream.window_start).cast("date"), F.lit(stream.window_end).cast("date")
     fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
-    new = fires.join(stored_ef.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
-    existing = stored_ev.where((F.col("start_date") <= we) & (F.col("end_date") >= ws)).select(
+    fire_key = ["source", "fire_id"]
+    links = stored["event_fires"].select("event_id", "source", "fire_id", "state")
+    stale = links.join(sf.fires, [*fire_key, "state"], "left_anti").select("event_id").distinct().checkpoint()
+    fresh = links.join(stale, "event_id", "left_anti")
+    left_over = links.join(stale, "event_id", "left_semi")
+    todo = fires.select(*fire_key).unionByName(left_over.select(*fire_key)).join(fresh, fire_key, "left_anti")
+    new = sf.fires.join(todo, fire_key, "left_semi")
+    existing = stored["event"].join(stale, "event_id", "left_anti").where((F.col("start_date") <= we) & (F.col("end_date") >= ws)).select(
         "event_id", "start_date", "end_date"
     )
-    old_ef = stored_ef.join(existing.select("event_id"), "event_id", "left_semi").select(
+    old_ef = fresh.join(existing.select("event_id"), "event_id", "left_semi").select(
         "event_id", "source", "fire_id"
     )
     ev_nodes = existing.select(
@@ -284,9 +318,9 @@ def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFra
     g = rc.events_of(nodes, edges).select("source", "fire_id", F.col("event").alias("group")).checkpoint()
     hit = g.where(~_is_event_node("source")).select("group").distinct()
     g_hit = g.join(hit, "group", "left_semi")
-    doomed = g_hit.where(_is_event_node("source")).select(
-        F.col("fire_id").alias("event_id"), F.lit(sid).cast("bigint").alias("stream_id")
-    )
+    doomed = g_hit.where(_is_event_node("source")).select(F.col("fire_id").alias("event_id")).unionByName(
+        stale
+    ).withColumn("stream_id", F.lit(sid).cast("bigint"))
     old_part = g_hit.where(_is_event_node("source")).select("group", F.col("fire_id").alias("event_id")).join(
         old_ef, "event_id"
     ).select("group", "source", "fire_id")
@@ -294,7 +328,7 @@ def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFra
     key = grouped.groupBy("group").agg(F.min(F.struct("fire_id", "source")).alias("event"))
     fe = grouped.join(key, "group").join(sf.fires, ["source", "fire_id"]).drop("group").checkpoint()
     r = resolve(inp, stream, sf, fe)
-    merged_ids = r.event_fires.join(old_ef.select("source", "fire_id"), ["source", "fire_id"], "left_semi").select(
+    merged_ids = r.event_fires.join(links, fire_key, "left_semi").select(
         "event_id"
     ).distinct().withColumn("was_merged", F.lit(True))
     fresh = r.events.select("event_id").withColumn("is_fresh", F.lit(True)).join(merged_ids, "event_id", "left")

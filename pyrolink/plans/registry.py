@@ -4,19 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyrolink import session
 from pyrolink.sources import configs as cfg
+from pyrolink.sources import sinks
 from pyrolink.sources.tables import Tables
 
 
-def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source registry with validity, weights and the location radius."""
-    return cfg.register_sources(Tables(spark, data_dir).source_configs)
+def write_sources(configs: DataFrame, root: str) -> DataFrame:
+    """Write the source registry, with each row's validity, and the weight table; returns the registry."""
+    sinks.write_table(cfg.register_sources(configs), root, "source")
+    sinks.write_table(cfg.weights(configs), root, "weights")
+    return configs.sparkSession.read.parquet(sinks.table_dir(root, "source"))
 
 
-def register_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream registry: slug, window and resolved source ids."""
+def write_streams(streams: DataFrame, configs: DataFrame, root: str) -> DataFrame:
+    """Write the stream registry and return it."""
+    sinks.write_table(cfg.register_streams(streams, configs), root, "stream")
+    return configs.sparkSession.read.parquet(sinks.table_dir(root, "stream"))
+
+
+def register_sources(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Source registry with validity, weights and the location radius, written with the weight table."""
+    t = Tables(spark, data_dir)
+    return write_sources(t.source_configs, root or session.run_root(t.spark, "registry"))
+
+
+def register_streams(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream registry: slug, window and resolved source ids, written as a table."""
     t = Tables(spark, data_dir)
-    return cfg.register_streams(t.stream_configs, t.source_configs)
+    return write_streams(t.stream_configs, t.source_configs, root or session.run_root(t.spark, "registry"))
 
 
 def stream_sources(spark: SparkSession, data_dir: str) -> DataFrame:

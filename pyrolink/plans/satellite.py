@@ -14,6 +14,7 @@ from pyrolink.functions.geo import ACRE_M2, DEFAULT_PIXEL_ACRES
 from pyrolink.operators import assoc, clump, layers, ordered
 from pyrolink.operators.geometry import union_area_by_group
 from pyrolink.plans.common import Inputs
+from pyrolink.sources.configs import SourceConfig
 
 
 @dataclass
@@ -51,6 +52,35 @@ def pixel_acres(inp: Inputs, valid: DataFrame) -> DataFrame:
     ).drop("zone_id")
 
 
+def detection_types(inp: Inputs, c: SourceConfig, valid: DataFrame) -> DataFrame:
+    """``det_id``, ``ingest_time`` and ``fire_type`` of one source's valid detections.
+
+    The source's ``season`` method types a detection by its month and place,
+    ``field`` by the mapped input column (null when blank or unmapped).
+    """
+    d = valid.select(F.col("raw_id").alias("det_id"), "ingest_time", "lat", "lon", "start_day", "fire_type")
+    if c.fire_type_method == "season":
+        d = layers.season_type(d.drop("fire_type").withColumn("month", F.month("start_day")), inp.t.fire_seasons)
+    elif c.fire_type_method != "field":
+        raise ValueError(f"source {c.slug}: unknown fire type method {c.fire_type_method!r}")
+    return d.select("det_id", "ingest_time", F.when(F.col("fire_type") != "", F.col("fire_type")).alias("fire_type"))
+
+
+def fire_types(detections: DataFrame) -> DataFrame:
+    """Each fire's most common detection type, ties to the smallest; null when none has a type.
+
+    ``detections``: fire_id and fire_type, one row per detection row.
+    """
+    counted = detections.groupBy("fire_id", "fire_type").agg(F.count(F.lit(1)).alias("n"))
+    typed = F.col("fire_type").isNotNull()
+    best = F.min(F.when(typed, F.struct((-F.col("n")).alias("k"), F.col("fire_type").alias("t"))))
+    return counted.groupBy("fire_id").agg(
+        best.alias("b"), F.sum("n").alias("n_detections"),
+        F.coalesce(F.sum(F.when(typed, F.col("n"))), F.lit(0)).alias("n_typed"),
+    ).select("fire_id", F.col("b.t").alias("fire_type"), "n_detections", "n_typed",
+             F.coalesce(-F.col("b.k"), F.lit(0)).alias("n_votes"))
+
+
 def run(
     inp: Inputs,
     slug: str | None = None,

@@ -134,3 +134,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files directly inside the folder ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return set()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return {f.getPath().getName() for f in found if not f.getPath().getName().startswith(("_", "."))}

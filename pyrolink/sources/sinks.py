@@ -2,7 +2,7 @@
 
 A source's rows are written under its ``source=<slug>`` partition: the
 ``replace`` policy overwrites only that partition (dynamic partition
-overwrite), ``append`` adds files to it.  Rows of other sources are never
+overwrite), also when the new delivery is empty; ``append`` adds files to it.  Rows of other sources are never
 touched, and a reader prunes partitions by the slug.
 """
 
@@ -16,21 +16,41 @@ from pyspark.sql import functions as F
 from pyrolink import session
 from pyrolink.sources.configs import DATA_POLICIES
 
+# Characters that Spark writes as %XX in partition folder names.
+_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
 
 def table_dir(root: str, table: str) -> str:
     return os.path.join(root, table)
 
 
-def write_partitioned(df: DataFrame, root: str, table: str, key: str, policy: str = "replace") -> None:
-    """Write ``df`` into ``root/table`` partitioned by ``key`` under the data policy."""
+def partition_dir(root: str, table: str, key: str, value) -> str:
+    """Folder of one partition, with the characters escaped that Spark escapes in such names."""
+    name = "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 32 else c for c in str(value))
+    return os.path.join(table_dir(root, table), f"{key}={name}")
+
+
+def write_partition(df: DataFrame, root: str, table: str, key: str, value, policy: str = "replace") -> None:
+    """Write the rows of ``key`` = ``value`` into ``root/table`` under the data policy.
+
+    ``df`` holds rows of that partition only.  A replace by no rows leaves an
+    empty partition, and a first load of no rows creates one, so readers always
+    find the table's columns.
+    """
     if policy not in DATA_POLICIES:
         raise ValueError(f"unknown data policy {policy!r}; expected one of {DATA_POLICIES}")
+    spark, path = df.sparkSession, partition_dir(root, table, key, value)
+    before = session.file_names(spark, path)
     w = df.write.partitionBy(key)
     if policy == "replace":
         w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         w = w.mode("append")
     w.parquet(table_dir(root, table))
+    # Spark leaves a partition alone when the new data has no row for it.
+    untouched = session.file_names(spark, path) == before
+    if untouched and (policy == "replace" or not before):
+        spark.createDataFrame([], df.drop(key).schema).write.mode("overwrite").parquet(path)
 
 
 def write_table(df: DataFrame, root: str, table: str) -> None:
