@@ -109,7 +109,7 @@ def assoc_perimeter_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     f, edges = perimeter_fires(Inputs(spark, data_dir))
     link = F.when(F.col("fire_key") != "", F.concat_ws("\u0000", "source", "fire_key")).otherwise(F.lit(""))
-    nodes = f.select("row_id", link.alias("link_key"), F.col("fire_id").alias("component"))
+    nodes = f.select("row_id", link.alias("link_key"))
     e = edges.select(F.col("seed_id").alias("s_row_id"), F.col("other_id").alias("d_row_id"))
     lab = ordered.seeded_row_fold(nodes, e, "row_id")
     per = lab.groupBy("l_row_id").agg(

@@ -22,9 +22,6 @@ _JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Plans carry wide projection expressions; inferring not-null constraints
-    # from them costs planning time and prunes nothing.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

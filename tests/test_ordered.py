@@ -70,7 +70,7 @@ def _random_graph(seed, n=60, m=90):
     return days, {(a, b) for a, b in edges if a != b}
 
 
-def _daily(spark, days, edges, max_task_nodes):
+def _daily(spark, days, edges):
     comp = _components(days, edges)
     nodes = spark.createDataFrame(
         [(k, d, comp[k]) for k, d in days.items()], "clump_id bigint, seed_day date, component bigint"
@@ -78,7 +78,7 @@ def _daily(spark, days, edges, max_task_nodes):
     e = spark.createDataFrame(sorted(edges) or [(0, 0)], "s_clump_id bigint, d_clump_id bigint")
     if not edges:
         e = e.where(F.lit(False))
-    out = ordered.daily_fold(nodes, e, ["clump_id"], max_task_nodes=max_task_nodes)
+    out = ordered.daily_fold(nodes, e, ["clump_id"])
     return {r.clump_id: r.l_clump_id for r in out.collect()}
 
 
@@ -89,31 +89,24 @@ def test_same_day_chain_stays_apart(spark):
     edges = {(1, 2), (2, 3)}
     want = plain_daily_fold(days, edges)
     assert want == {1: 1, 2: 1, 3: 2}
-    assert _daily(spark, days, edges, 1000) == want
-    assert _daily(spark, days, edges, 0) == want
+    assert _daily(spark, days, edges) == want
 
 
 def test_daily_fold_matches_plain_fold(spark):
     for seed in range(3):
         days, edges = _random_graph(seed)
         want = plain_daily_fold(days, edges)
-        assert _daily(spark, days, edges, 1000) == want
+        assert _daily(spark, days, edges) == want
     days, edges = _random_graph(7, n=25, m=30)
-    assert _daily(spark, days, edges, 0) == plain_daily_fold(days, edges)
+    assert _daily(spark, days, edges) == plain_daily_fold(days, edges)
 
 
-def _rows(spark, keys, edges, max_task_nodes):
-    pairs = set(edges) | {
-        (a, b) for a in keys for b in keys if a < b and keys[a] and keys[a] == keys[b]
-    }
-    comp = _components(keys, pairs)
-    nodes = spark.createDataFrame(
-        [(k, keys[k], comp[k]) for k in keys], "row_id bigint, link_key string, component bigint"
-    )
+def _rows(spark, keys, edges):
+    nodes = spark.createDataFrame(list(keys.items()), "row_id bigint, link_key string")
     e = spark.createDataFrame(sorted(edges) or [(0, 0)], "s_row_id bigint, d_row_id bigint")
     if not edges:
         e = e.where(F.lit(False))
-    out = ordered.seeded_row_fold(nodes, e, "row_id", max_task_nodes=max_task_nodes)
+    out = ordered.seeded_row_fold(nodes, e, "row_id")
     return {r.row_id: r.l_row_id for r in out.collect()}
 
 
@@ -124,8 +117,7 @@ def test_row_fold_id_link_does_not_merge_classes(spark):
     edges = {(1, 2), (4, 3)}
     want = plain_row_fold(keys, edges)
     assert want == {1: 1, 2: 4, 3: 4, 4: 4}
-    assert _rows(spark, keys, edges, 1000) == want
-    assert _rows(spark, keys, edges, 0) == want
+    assert _rows(spark, keys, edges) == want
 
 
 def test_row_fold_matches_plain_fold(spark):
@@ -133,10 +125,10 @@ def test_row_fold_matches_plain_fold(spark):
     for seed in range(3):
         _, edges = _random_graph(seed, n=40, m=50)
         keys = {i: rnd.choice(["", "", "A", "B", "C"]) for i in range(1, 41)}
-        assert _rows(spark, keys, edges, 1000) == plain_row_fold(keys, edges)
+        assert _rows(spark, keys, edges) == plain_row_fold(keys, edges)
     _, edges = _random_graph(11, n=15, m=18)
     keys = {i: rnd.choice(["", "A", "B"]) for i in range(1, 16)}
-    assert _rows(spark, keys, edges, 0) == plain_row_fold(keys, edges)
+    assert _rows(spark, keys, edges) == plain_row_fold(keys, edges)
 
 
 def test_assoc_ordered_matches_plain_fold_on_data(spark, sf0001):
@@ -196,9 +188,8 @@ def test_windowed_key_fold_matches_plain_fold(spark):
         [(k, *v) for k, v in rows.items()],
         "row_id bigint, link_key string, start_date date, end_date date, window_start date, window_end date",
     )
-    for limit in (1000, 10):
-        got = {r.row_id: r.l_row_id for r in ordered.windowed_key_fold(df, "row_id", max_task_nodes=limit).collect()}
-        assert got == want
+    got = {r.row_id: r.l_row_id for r in ordered.windowed_key_fold(df, "row_id").collect()}
+    assert got == want
 
 
 def test_assoc_by_id_ordered_matches_plain_fold_on_data(spark, sf0001):
