@@ -2,7 +2,8 @@
 
 Each source names its ingest method in its configuration (``points``,
 ``reports`` or ``polygons``); :data:`LOADERS` maps the name to the load, and
-users may register their own with :func:`register_loader`.  A load writes,
+users may register a whole load of their own with :func:`register_loader`, or
+single stages with :func:`register_method`.  A load writes,
 under the output folder, partitioned by source:
 
 * ``raw_points``, ``raw_reports``, ``raw_polygons``: canonical raw records
@@ -29,6 +30,7 @@ from pyrolink import session
 from pyrolink.functions import rings as R
 from pyrolink.functions.geo import ACRE_M2, valid_lat_lon
 from pyrolink.operators import ingest
+from pyrolink.operators.assoc import id_islands
 from pyrolink.plans import ground as G
 from pyrolink.plans import perimeters as P
 from pyrolink.plans import registry
@@ -180,6 +182,94 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
     )
 
 
+def load_by_stages(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
+    """Load a source by the ingest, clump and association methods that it names; returns its fire table.
+
+    Areas are summed, dates span all records, and a clump lies at the mean
+    position of its records.  Blank keys of records stay blank.
+    """
+    spark, by = inp.spark, {stage: METHODS[stage][name] for stage, name in _stage_names(c).items()}
+    optional = {"fire_key": "string", "fire_name": "string", "fire_type": "string", "lon": "double", "lat": "double"}
+    records = by["ingest"](inp, c)
+    for name, kind in optional.items():
+        if name not in records.columns:
+            records = records.withColumn(name, F.lit(None).cast(kind))
+    records = records.withColumn("source", F.lit(c.slug))
+    raw_table = f"raw_{c.ingest_method}"
+    sinks.write_partition(records, root, raw_table, "source", c.slug, c.new_data_policy)
+    stored = _stored(spark, root, raw_table, c.slug)
+    raw_clump = by["clump"](stored, c).select(
+        "raw_id", F.lit(None).cast("timestamp").alias("ingest_time"), "clump_id", F.lit(c.slug).alias("source")
+    )
+    sinks.write_partition(raw_clump, root, "raw_clump", "source", c.slug)
+    members = stored.join(_stored(spark, root, "raw_clump", c.slug).select("raw_id", "clump_id"), "raw_id")
+    clumps = members.groupBy("clump_id", "source").agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_members"), F.sum("area_m2").alias("area_m2"),
+        F.avg("lon").alias("lon"), F.avg("lat").alias("lat"),
+        F.coalesce(F.min("fire_key"), F.lit("")).alias("fire_key"),
+    ).select("clump_id", "start_date", "end_date", "n_members", "area_m2", "lon", "lat", "fire_key", "source")
+    sinks.write_partition(clumps, root, "clump", "source", c.slug)
+    clumps = _stored(spark, root, "clump", c.slug)
+    links = by["association"](clumps, c).select("clump_id", "fire_id", F.lit(c.slug).alias("source"))
+    sinks.write_partition(links, root, "clump_fire", "source", c.slug)
+    links = _stored(spark, root, "clump_fire", c.slug).select("clump_id", "fire_id")
+    of_fire = members.join(links, "clump_id")
+    fires = clumps.join(links, "clump_id").groupBy("fire_id").agg(
+        F.min("fire_key").alias("fire_key"), F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_clumps"), F.sum("n_members").alias("n_members"), F.sum("area_m2").alias("area_m2"),
+    )
+    for name in ("fire_name", "fire_type"):
+        value = of_fire.select("fire_id", F.trim(name).alias("value"))
+        fires = fires.join(G.modal_value(value, "fire_id", "value", name), "fire_id", "left")
+    fires = fires.select(
+        "fire_id", "fire_key", "start_date", "end_date", "n_clumps", "n_members", "area_m2", "fire_name", "fire_type",
+        F.lit(1 - (c.false_alarm_rate or 0.0)).alias("probability"), F.lit(c.slug).alias("source"),
+    )
+    sinks.write_partition(fires, root, "fire", "source", c.slug)
+    return _stored(spark, root, "fire", c.slug)
+
+
+def identity_clumps(records: DataFrame, c: cfg.SourceConfig) -> DataFrame:
+    """Every record is a clump of its own."""
+    return records.select("raw_id", F.col("raw_id").alias("clump_id"))
+
+
+def incident_fires(clumps: DataFrame, c: cfg.SourceConfig) -> DataFrame:
+    """Clumps with the same key whose dates meet within the source's window are one fire."""
+    gap = F.lit(max(c.back_days or 0, c.forward_days or 0))
+    rows = clumps.select("source", F.col("clump_id").alias("row_id"), "fire_key", "start_date", "end_date", gap.alias("gap"))
+    return id_islands(rows, "gap").select(F.col("row_id").alias("clump_id"), "fire_id")
+
+
+# Methods by stage and name, for loads that run stage by stage.
+METHODS: dict[str, dict[str, Callable[..., DataFrame]]] = {
+    "ingest": {},
+    "clump": {"identity": identity_clumps},
+    "association": {"incident_id": incident_fires},
+}
+
+
+def register_method(stage: str, name: str, method: Callable[..., DataFrame]) -> None:
+    """Make ``name`` usable as the ingest, clump or association method of sources.
+
+    * ``ingest(inputs, config)`` returns valid records: ``raw_id``,
+      ``start_date``, ``end_date``, ``area_m2`` and, where known, ``fire_key``,
+      ``fire_name``, ``fire_type``, ``lon`` and ``lat``;
+    * ``clump(records, config)`` returns ``raw_id`` and ``clump_id``;
+    * ``association(clumps, config)`` returns ``clump_id`` and ``fire_id``.
+
+    Ids are longs, and every record and clump appears once.
+    """
+    if stage not in METHODS:
+        raise ValueError(f"unknown stage {stage!r}; expected one of {tuple(METHODS)}")
+    METHODS[stage][name] = method
+
+
+def _stage_names(c: cfg.SourceConfig) -> dict[str, str]:
+    return {"ingest": c.ingest_method, "clump": c.clump_method, "association": c.assoc_method}
+
+
 def _write_clumps(clumps: DataFrame, links: DataFrame, root: str, slug: str) -> None:
     sinks.write_partition(clumps, root, "clump", "source", slug)
     sinks.write_partition(links, root, "clump_fire", "source", slug)
@@ -212,6 +302,11 @@ def register_loader(method: str, loader: Loader) -> None:
 
 def loader_for(c: cfg.SourceConfig) -> Loader:
     """The load of a source by its configured method names; unknown names are an error."""
+    if c.ingest_method in METHODS["ingest"]:
+        for stage, name in _stage_names(c).items():
+            if name not in METHODS[stage]:
+                raise ValueError(f"source {c.slug}: unknown {stage} method {name!r}")
+        return load_by_stages
     if c.ingest_method not in LOADERS:
         raise ValueError(f"source {c.slug}: unknown ingest method {c.ingest_method!r}")
     built_in = BUILT_IN_METHODS.get(c.ingest_method)
@@ -225,7 +320,7 @@ def loader_for(c: cfg.SourceConfig) -> Loader:
 
 def register(inp: Inputs, root: str) -> None:
     """Write the source registry and the weight table; invalid rows are an error."""
-    reg = registry.write_sources(inp.t.source_configs, root)
+    reg = registry.write_sources(inp.t.source_configs, root, {*LOADERS, *METHODS["ingest"]})
     bad = reg.where(~F.col("valid")).select("source_id", "slug").collect()
     if bad:
         names = ", ".join(f"{b['slug']} (id {b['source_id']})" for b in bad)
@@ -244,6 +339,11 @@ def load_source(spark: SparkSession, data_dir: str, slug: str, root: str | None
     return load(inp, c, root)
 
 
+def stored_fires(spark: SparkSession, root: str, slug: str) -> DataFrame:
+    """The loaded fires of one source."""
+    return _stored(spark, root, "fire", slug)
+
+
 def has_source(spark: SparkSession, root: str, slug: str) -> bool:
     """Whether ``slug`` has a loaded fire table partition under ``root``."""
     return session.path_exists(spark, sinks.partition_dir(root, "fire", "source", slug))
@@ -300,7 +400,9 @@ def load_sources_by_config(spark: SparkSession, data_dir: str, root: str | None
     for slug, c in sorted(inp.configs.items()):
         loaders[slug](inp, c, root)
         counts = []
-        for table in (f"raw_{c.ingest_method}", "clump", "fire"):
+        # A registered load may keep its raw records elsewhere; each has a link to its clump.
+        own_table = session.path_exists(inp.spark, sinks.table_dir(root, f"raw_{c.ingest_method}"))
+        for table in (f"raw_{c.ingest_method}" if own_table else "raw_clump", "clump", "fire"):
             counts.append(_stored(inp.spark, root, table, slug).count())
         rows.append((slug, *counts))
     return inp.spark.createDataFrame(rows, "slug string, raw_rows bigint, clumps bigint, fires bigint")

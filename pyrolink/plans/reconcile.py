@@ -62,8 +62,8 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
 
     Sources without loaded tables under ``root`` are loaded first.  Fire
     shapes are the members of their clumps: satellite detections as discs of
-    their pixel radius grown by the clump radius, incident reports as discs
-    sized by their area, perimeters as their rings.
+    their pixel radius grown by the clump radius, perimeters as their rings,
+    incident reports and records of registered methods as discs sized by their area.
     """
     spark = inp.spark
     slugs = sorted(s for s in set(slugs) if s in inp.configs)
@@ -107,7 +107,7 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
             F.col("attrs")["method"].alias("method"), F.col("attrs")["frp"].try_cast("double").alias("frp"),
         ).join(raw_links, ["det_id", "ingest_time"]).join(links, ["clump_id", "source"])
 
-    rep = [s for s in slugs if methods[s] == "reports"]
+    rep = [s for s in slugs if methods[s] not in ("points", "polygons")]
     if rep:
         c = clump_rows.where(F.col("source").isin(rep)).join(links, ["clump_id", "source"])
         clumps.append(c.select("source", "fire_id", "clump_id", "start_date", "end_date", "area_m2", "lon", "lat"))

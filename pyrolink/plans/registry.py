@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyrolink import session
@@ -10,9 +12,9 @@ from pyrolink.sources import sinks
 from pyrolink.sources.tables import Tables
 
 
-def write_sources(configs: DataFrame, root: str) -> DataFrame:
+def write_sources(configs: DataFrame, root: str, ingest_methods: Iterable[str] = cfg.INGEST_METHODS) -> DataFrame:
     """Write the source registry, with each row's validity, and the weight table; returns the registry."""
-    sinks.write_table(cfg.register_sources(configs), root, "source")
+    sinks.write_table(cfg.register_sources(configs, ingest_methods), root, "source")
     sinks.write_table(cfg.weights(configs), root, "weights")
     return configs.sparkSession.read.parquet(sinks.table_dir(root, "source"))
 

@@ -9,6 +9,7 @@ size is checked) and read on the driver only to parameterise plans.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +90,7 @@ def load_source_configs(configs: DataFrame) -> dict[str, SourceConfig]:
     return out
 
 
-def register_sources(configs: DataFrame) -> DataFrame:
+def register_sources(configs: DataFrame, ingest_methods: Iterable[str] = INGEST_METHODS) -> DataFrame:
     """Normalise and validate source rows into the registry with weights.
 
     A row is valid when its methods and data policy are known, all canonical
@@ -114,7 +115,7 @@ def register_sources(configs: DataFrame) -> DataFrame:
     nk = name_key(F.col("name"))
     dup = F.count(F.lit(1)).over(Window.partitionBy(nk)) > 1
     valid = (
-        F.col("ingest_method").isin(*INGEST_METHODS)
+        F.col("ingest_method").isin(*ingest_methods)
         & F.col("new_data_policy").isin(*DATA_POLICIES)
         & has_all
         & required
