@@ -45,3 +45,14 @@ def test_agreement_counts_fires_once_and_keeps_pairs_that_never_meet(spark):
     found = summaries.agreement(spark.createDataFrame(rows, "event_id bigint, source string, fire_id bigint"))
     got = {(r.source, r.other_source): (r.n_fires, r.n_confirmed) for r in found.collect()}
     assert got == {("a", "b"): (3, 2), ("b", "a"): (2, 2), ("a", "c"): (3, 0), ("c", "a"): (1, 0), ("b", "c"): (2, 0), ("c", "b"): (1, 0)}
+
+
+def test_burned_area_is_summed_by_month_and_cell(spark):
+    rows = [
+        (1, "2023-06-30", 39.5, -120.5, 4046.8564224), (1, "2023-06-01", 39.0, -120.1, 4046.8564224),
+        (2, "2023-06-02", 39.9, -121.0, 4046.8564224), (2, "2023-07-01", 39.9, -121.0, 0.0),
+    ]
+    days = spark.createDataFrame(rows, "event_id bigint, event_date string, lat double, lon double, daily_area_m2 double")
+    got = {(str(r.month), r.lat_cell, r.lon_cell): (round(r.acres, 6), r.n_events)
+           for r in summaries.acres_by_cell(days.withColumn("event_date", F.to_date("event_date"))).collect()}
+    assert got == {("2023-06-01", 39, -121): (3.0, 2), ("2023-07-01", 39, -121): (0.0, 1)}
