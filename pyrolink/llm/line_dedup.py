@@ -1,14 +1,15 @@
-"""Removal of repeated passages by content-defined chunks of lines.
-
-A window of three line hashes rolls over each document; a chunk begins where
-the middle hash is the least of the three.  Boundaries depend on the lines
-around them only, so a passage that occurs in several documents is cut in the
-same way wherever it stands.  Chunks of several lines that occur more than once
-in the corpus are found by hash, compared byte for byte, and removed
-everywhere but at their first place.
-
-All steps are DataFrame expressions.  Texts are shuffled twice: once as the
-chunks of repeated hash, once to put the removals back beside their documents.
+"""Removal of repeated passages of two and more lines.
+
+Every two neighbouring lines of a document are a window; blank lines between
+them do not count.  A window that also stands at an earlier place of the corpus
+is removed, so any repeated passage goes from its first line to its last,
+wherever it stands and whatever surrounds it.
+
+Windows of equal hash are compared byte for byte.  All steps are DataFrame
+expressions, and only windows whose hash repeats are shuffled with their text.
+Texts are shuffled twice: once to cut out these windows, once to put the
+removals back beside their documents.  What is joined grows with the corpus, so
+no side is broadcast.
 """
 
 from __future__ import annotations
@@ -30,87 +31,81 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def _chunks(lines: Column) -> Column:
-    """Chunks of an array of lines: first line, number of lines and text."""
+def _document(key: str, text: str) -> Column:
+    """What tells documents apart: the key, and the text where keys repeat or are null."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
 
-    def at(cuts: Column, n: Column) -> Column:
-        return F.zip_with(
-            F.concat(F.array(F.lit(0)), cuts),
-            F.concat(cuts, F.array(n)),
-            lambda start, end: F.struct(
-                start.alias("start"),
-                (end - start).alias("n_lines"),
-                F.slice(lines, start + 1, end - start).alias("lines"),
-            ),
-        )
 
-    def cut(h: Column) -> Column:
-        n = F.size(h)
-        least = F.filter(
-            F.sequence(F.lit(2), F.greatest(n - 2, F.lit(2))),
-            lambda i: (i <= n - 2) & (F.get(h, i) < F.get(h, i - 1)) & (F.get(h, i) <= F.get(h, i + 1)),
+def _windows(lines: Column) -> Column:
+    """Every two neighbouring lines that are not blank.
+
+    ``first`` and ``second`` are their numbers and ``h`` is their hash.  Lines
+    from ``start`` to before ``end`` go with them: the blank lines after each,
+    and those at the top of the document with its first line.
+    """
+
+    def pairs(filled: Column) -> Column:
+        return F.transform(
+            F.slice(filled, 1, F.greatest(F.size(filled) - 1, F.lit(0))),
+            lambda first, i: F.struct(
+                F.when(i == 0, 0).otherwise(first).alias("start"),
+                F.coalesce(F.get(filled, i + 2), F.size(lines)).alias("end"),
+                first.alias("first"),
+                F.get(filled, i + 1).alias("second"),
+                F.xxhash64(F.get(lines, first), F.get(lines, F.get(filled, i + 1))).alias("h"),
+            ),
         )
-        return _let(least, lambda cuts: at(cuts, n))
 
-    return _let(F.transform(lines, lambda line: F.xxhash64(line)), cut)
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    return _let(F.filter(numbers, lambda i: F.trim(F.get(lines, i), F.lit(" \t\r")) != ""), pairs)
 
 
-def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, start, n_lines)`` of every chunk that also stands at an earlier place.
+def _repeated(docs: DataFrame) -> DataFrame:
+    """``(doc, removed)``: the stretches of lines of each document that stand at an earlier place.
 
-    Places are ordered by key and line.  Chunks with fewer than two lines that
-    are not blank never count.
+    ``docs`` has the columns ``doc`` and ``lines``.  Places are ordered by
+    document and line.  A window never counts as a copy of one that it overlaps.
     """
-    cut = docs.select(F.col(key).alias("key"), _lines(text).alias("lines")).select(
-        "key", F.explode(_chunks(F.col("lines"))).alias("c")
+    windows = docs.select("doc", F.explode(_windows(F.col("lines"))).alias("w")).select("doc", "w.h", "w")
+    often = session.stored(windows.groupBy("h").count().where("count > 1").select("h"), "hashes")
+    some = windows.join(often.hint("merge"), "h").groupBy("doc").agg(F.collect_set("w").alias("some"))
+    text = lambda w: F.concat_ws("\n", F.get("lines", w["first"]), F.get("lines", w["second"]))
+    cut = F.transform("some", lambda w: F.struct(w.alias("w"), text(w).alias("passage")))
+    found = docs.join(some, "doc").select("doc", F.explode(cut).alias("c")).select("doc", "c.w.*", "c.passage")
+    found = session.stored(found, "windows")
+    place = F.struct("doc", "first", "second")
+    earliest = session.stored(found.groupBy("h", "passage").agg(F.min(place).alias("earliest")), "earliest")
+    later = found.join(earliest.hint("merge"), ["h", "passage"]).where(
+        (F.col("doc") != F.col("earliest.doc")) | (F.col("first") > F.col("earliest.second"))
     )
-    filled = F.filter("c.lines", lambda line: F.trim(line) != "")
-    chunks = cut.where(F.size(filled) >= 2).select(
-        "key", "c.start", "c.n_lines", F.array_join("c.lines", "\n").alias("chunk")
-    )
-    chunks = chunks.withColumn("h", F.xxhash64("chunk"))
-    often = chunks.groupBy("h").count().where("count > 1").select("h")
-    found = session.stored(chunks.join(often, "h"), "chunks")
-    place = F.struct("key", "start")
-    first = found.groupBy("h", "chunk").agg(F.min(place).alias("first"))
-    later = found.join(first, ["h", "chunk"]).where(place != F.col("first"))
-    return later.select(F.col("key").alias(key), "start", "n_lines")
+    return later.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without the chunks that stand at an earlier place already.
+    """The documents without the passages that stand at an earlier place already.
+
+    A passage has at least two lines that are not blank.  Documents are ordered
+    by key, null first, then by a hash of their text; rows with the same key and
+    text count as one document and stay alike.
 
     ``text`` holds the lines that are left, and the columns ``removed_lines``
     and ``all_lines`` their numbers; other columns stay as they are.  A
     document that loses all lines keeps an empty text, and null becomes an
-    empty text.  Keys must be unique; rows without a key are left as they are.
+    empty text.
     """
-    later = (
-        repeated_chunks(docs, key, text)
-        .groupBy(F.col(key).alias("removed_key"))
-        .agg(F.array_sort(F.collect_list(F.struct("start", "n_lines"))).alias("removed"))
-    )
-    lines = F.col("lines")
-
-    def left(removed: Column) -> Column:
-        kept = F.zip_with(
-            F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r["start"] + r["n_lines"])),
-            F.concat(F.transform(removed, lambda r: r["start"]), F.array(F.size(lines))),
-            lambda start, end: F.slice(lines, start + 1, end - start),
-        )
-        return F.array_join(F.flatten(kept), "\n")
-
-    row = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = row.join(later, F.col("key") == F.col("removed_key"), "left").select(
-        "row", "removed", _lines(f"row.{text}").alias("lines")
+    repeated = session.stored(_repeated(docs.select(_document(key, text).alias("doc"), _lines(text).alias("lines"))), "removed")
+    row = docs.select(F.struct("*").alias("row"), _document(key, text).alias("doc"))
+    joined = row.join(repeated.hint("merge"), "doc", "left").select("row", "removed", _lines(f"row.{text}").alias("lines"))
+    # Stretches may overlap, but both their starts and their ends ascend.
+    kept = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["end"])),
+        F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.size("lines"))),
+        lambda start, end: F.slice("lines", start + 1, F.greatest(end - start, F.lit(0))),
     )
+    left = joined.select("row", F.size("lines").alias("all_lines"), F.flatten(kept).alias("kept"))
     columns = [
-        F.when(F.col("removed").isNull(), F.coalesce(f"row.{c}", F.lit(""))).otherwise(left(F.col("removed"))).alias(c)
-        if c == text
-        else F.col(f"row.`{c}`")
+        F.coalesce(F.array_join("kept", "\n"), f"row.{c}", F.lit("")).alias(c) if c == text else F.col(f"row.`{c}`")
         for c in docs.columns
     ]
-    n_removed = F.aggregate("removed", F.lit(0), lambda n, r: n + r["n_lines"])
-    return joined.select(
-        *columns, F.coalesce(n_removed, F.lit(0)).alias("removed_lines"), F.size("lines").alias("all_lines")
-    )
+    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.col("all_lines") - F.size("kept"))
+    return left.select(*columns, removed.alias("removed_lines"), "all_lines")

@@ -46,3 +46,27 @@ def test_repeated_passages_go_and_the_first_stays(spark, texts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.remove_repeats(docs).count() == 0
+
+
+def left_over(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_dedup.remove_repeats(docs).orderBy("doc_id").collect()]
+
+
+def test_short_passages_inside_other_text(spark):
+    """Passages of two to five lines go whole, whatever made-up lines stand around them."""
+    own = lambda doc, part: [f"only in {doc} {part} {i}" for i in range(4)]
+    passages = [[f"passage {n} line {i}" for i in range(n)] for n in (2, 3, 4, 5)]
+    texts = ["\n".join(own(d, "a") + passages[d % 4] + own(d, "b")) for d in range(12)]
+    assert left_over(spark, texts) == texts[:4] + ["\n".join(own(d, "a") + own(d, "b")) for d in range(4, 12)]
+
+
+def test_repeats_within_a_document_and_single_lines(spark):
+    assert left_over(spark, ["}\n}\n}", "x\n}\ny", "a\nb\nc\na\nb"]) == ["}\n}\n}", "x\n}\ny", "a\nb\nc"]
+
+
+def test_repeated_and_missing_keys_lose_no_text(spark):
+    rows = [(None, "a\nb"), (None, "c\nd\ne"), (1, "x\ny"), (1, "new\nx\ny\nz"), (2, "a\nb\nc\nd\ne")]
+    out = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {line for r in out for line in r.text.split("\n") if line} == set("abcdexyz") | {"new"}
+    assert [r.text for r in out if r.doc_id == 2] == [""]
