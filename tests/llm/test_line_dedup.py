@@ -70,3 +70,11 @@ def test_repeated_and_missing_keys_lose_no_text(spark):
     out = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {line for r in out for line in r.text.split("\n") if line} == set("abcdexyz") | {"new"}
     assert [r.text for r in out if r.doc_id == 2] == [""]
+
+
+def test_paragraphs_between_blank_lines(spark):
+    """Copies of made-up texts with blank lines between paragraphs go whole."""
+    texts = ["\n\n".join(f"text {t} paragraph {i}" for i in range(5 + t)) for t in range(10)]
+    spaced = ["\n" + t.replace("\n\n", "\n \n\n") + "\n\n" for t in texts]
+    inside = "before\n\n" + texts[3] + "\n\nafter"
+    assert left_over(spark, [*texts, *texts, *spaced, inside]) == [*texts, *[""] * 20, "before\n\nafter"]
