@@ -23,7 +23,7 @@ def test_conversations_from_quotations(spark):
     found = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(mail, COLUMNS)).collect()}
     assert {k: (r.conversation, r.depth, r.parent) for k, r in found.items()} == {
         "a": ("a", 0, None), "b": ("a", 1, "a"), "c": ("a", 2, "b"), "d": ("a", 3, "c"), "e": ("e", 0, None),
-        "f": ("f", 0, None), "g": ("g", 0, None), "h": ("a", 4, "d"), "i": ("i", 0, None),
+        "f": ("f", 0, None), "g": ("g", 0, None), "h": ("g", 1, "g"), "i": ("i", 0, None),
     }
     assert found["b"].text == "Yes, gladly."
     assert found["h"].text == "1 > 0 holds" and found["f"].text == ""
@@ -39,3 +39,25 @@ def test_long_thread_and_common_phrase(spark):
 
 def test_empty_table(spark):
     assert quotes.conversations(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_repeated_words_stay_in_their_conversation(spark):
+    """Two conversations with the same greeting and answer, and a third that only repeats the answer later."""
+    mail = [
+        ("a1", 1, "Hello\nWhere is the red key?", None),
+        ("b1", 2, "Hello\nWhere is the blue key?", None),
+        ("a2", 3, "> Hello\n> Where is the red key?\nOn the table.", None),
+        ("b2", 4, "> Hello\n> Where is the blue key?\nOn the table.", None),
+        ("c1", 5, "On the table.", None),
+        ("a3", 6, ">> Hello\n>> Where is the red key?\n> On the table.\nThanks", None),
+        ("b3", 7, ">> Where is the blue key?\n> On the table.\nThanks", None),
+        ("d1", 8, "Hello", None),
+        ("e1", 9, "Hello", None),
+        ("e2", 10, "> Hello\nWho is there?", None),
+        ("a4", 11, "> Hello\n> Where is the red key?\nAsked again", None),
+    ]
+    found = {r.message_id: r.parent for r in quotes.conversations(spark.createDataFrame(mail, COLUMNS)).collect()}
+    assert found == {
+        "a1": None, "b1": None, "a2": "a1", "b2": "b1", "c1": None, "a3": "a2", "b3": "b2",
+        "d1": None, "e1": None, "e2": "e1", "a4": "a1",
+    }
