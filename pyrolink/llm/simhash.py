@@ -262,7 +262,15 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The documents with the smallest key of each near-duplicate group; all columns are kept."""
-    groups = near_duplicates(docs, key, text, **settings)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component"))).select(key)
-    return docs.join(kept, key, "left_semi")
+    """One row of each near-duplicate group, with all its columns.
+
+    It is the row with the smallest key; a row without a key stays only when
+    its whole group has none.  Of rows that repeat this key, the one with the
+    least hash of its text stays, and any one of those that repeat both.
+    """
+    identity = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    rows = docs.select(identity.alias("id"), F.col(text).alias("text"))
+    groups = near_duplicates(rows, "id", "text", **settings)
+    kept = groups.where(F.col("id") == F.col("component")).select("id")
+    whole = docs.select(identity.alias("id"), F.struct("*").alias("row"))
+    return whole.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")

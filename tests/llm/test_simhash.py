@@ -73,3 +73,11 @@ def test_links_keep_components_of_close_fingerprints(spark, max_bits, crowded):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    """Keys that are null or repeat, over texts made up for the test."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (None, c), (6, c), (5, d), (7, d)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == [(a, 0), (b, 0), (c, 5), (d, 5)]
