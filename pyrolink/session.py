@@ -9,11 +9,12 @@ private scratch folder.
 
 from __future__ import annotations
 
-import gc
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,32 +112,66 @@ def run_root(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_BLOCKS: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read from there.
 
-    Takes less room than a checkpoint, and the shuffles behind ``df`` are no
-    longer needed: the driver is asked to collect its garbage, upon which Spark
-    deletes their files.
+    Takes less room than a checkpoint, and Spark deletes the shuffle files
+    behind ``df`` as soon as it is written.  The folder is deleted when the
+    :func:`temporary_tables` block around the call ends, else when the
+    application does.
     """
     spark = df.sparkSession
     path = run_root(spark, name)
-    df.write.parquet(path)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for block in _OPEN_BLOCKS[-1:]:
+        block.append(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        fs, folder = _located(spark, path)
+        fs.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`stored` writes inside this block when it ends, also after an error.
+
+    Results that read those tables must be written before the block ends.
+    """
+    block: list[str] = []
+    _OPEN_BLOCKS.append(block)
+    try:
+        yield
+    finally:
+        _OPEN_BLOCKS.remove(block)
+        for path in block:
+            fs, folder = _located(spark, path)
+            fs.delete(folder, True)
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it knows it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local or distributed)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, p = _located(spark, path)
+    return bool(fs.exists(p))
 
 
 def file_names(spark: SparkSession, path: str) -> set[str]:
     """Names of the data files directly inside the folder ``path`` (empty when it does not exist)."""
     if not path_exists(spark, path):
         return set()
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    fs, p = _located(spark, path)
+    found = fs.listStatus(p)
     return {f.getPath().getName() for f in found if not f.getPath().getName().startswith(("_", "."))}
