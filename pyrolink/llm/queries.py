@@ -9,7 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrolink import session
-from pyrolink.llm import bpe, decontaminate, language, line_dedup, repeats, simhash, topk, toxicity, url_filter
+from pyrolink.llm import (
+    bpe,
+    decontaminate,
+    language,
+    line_dedup,
+    merkle,
+    repeats,
+    simhash,
+    token_counts,
+    topk,
+    toxicity,
+    url_filter,
+    whitening,
+)
 
 
 URL_RULES = [
@@ -119,3 +132,40 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2048.
+
+    ``cache`` names the folder with the counts of earlier runs; without it the
+    run starts with none.
+    """
+    documents = table(spark, data_dir, "documents")
+    found = token_counts.count(documents, cache or session.run_root(spark, "token-counts"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether a copy without line feeds in half of them still fits it."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    copy = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = table(spark, data_dir, "documents").select(
+        "doc_id", "source", merkle.leaf(*values, F.col("text")).alias("leaf"), merkle.leaf(*values, copy).alias("copy")
+    )
+    rows = merkle.manifest(leaves, "source", "doc_id", "leaf", fanout=3)
+    return rows.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof(F.col("path")).alias("proof_sha256"),
+        merkle.fold(F.col("copy"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 leading components of all different vectors, scaled to unit variance."""
+    rows = table(spark, data_dir, "embeddings").where(whitening.usable("embedding"))
+    found = whitening.whiten(rows.select("vec_id", whitening.quantized("embedding").alias("x")), "vec_id", "x", k=16)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
