@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,6 +97,21 @@ def unproject(x: Column, y: Column, iterations: int = 8) -> tuple[Column, Column
     return lon, F.degrees(phi)
 
 
+def lon_lat(x: np.ndarray, y: np.ndarray, iterations: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse projection of whole arrays, as in :func:`unproject`."""
+    rho = np.hypot(x, RHO0 - y)
+    theta = np.arctan2(x, RHO0 - y)
+    q = np.clip((C - (rho * N / _A) ** 2) / N, -Q_POLE, Q_POLE)
+    phi = np.arcsin(np.clip(q / 2, -1, 1))
+    for _ in range(iterations):
+        s = np.sin(phi)
+        one = 1 - E2 * s * s
+        phi = phi + one * one / (2 * np.cos(phi)) * (
+            q / (1 - E2) - s / one + np.log((1 - E * s) / (1 + E * s)) / (2 * E)
+        )
+    return np.degrees(theta / N) + _LAM0, np.degrees(phi)
+
+
 def radius_from_acres(acres: Column) -> Column:
     """Radius in metres of the disc whose area is ``acres``."""
     return F.sqrt(acres * ACRE_M2 / math.pi)

@@ -7,6 +7,8 @@ higher-order Spark SQL expressions, so they run in the JVM next to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -122,6 +124,52 @@ def bbox(rings: Column) -> tuple[Column, Column, Column, Column]:
     return F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def centroid(rings: Column) -> Column:
+    """``struct<x, y>``: centroid of closed rings in metres whose holes lie inside the first ring.
+
+    Sums the moments of the triangles between the first point and each edge;
+    a hole's moments are taken off, whichever way it runs.  A shape without
+    area has the mean of its outer ring's points, one without rings has nulls.
+    """
+    def of_ring(ring: Column, origin: Column) -> Column:
+        def add(acc: Column, i: Column) -> Column:
+            a, b = F.element_at(ring, i), F.element_at(ring, i + 1)
+            ax, ay, bx, by = a["x"] - origin["x"], a["y"] - origin["y"], b["x"] - origin["x"], b["y"] - origin["y"]
+            twice = ax * by - bx * ay
+            return F.struct(
+                (acc["a"] + twice).alias("a"), (acc["x"] + (ax + bx) * twice).alias("x"), (acc["y"] + (ay + by) * twice).alias("y")
+            )
+
+        edges = F.slice(F.sequence(F.lit(1), F.size(ring)), 1, F.size(ring) - 1)
+        return F.aggregate(edges, F.struct(*[F.lit(0.0).alias(c) for c in "axy"]), add)
+
+    def signed(m: Column, place: Column) -> Column:
+        sign = F.signum(m["a"]) * F.when(place == 0, 1.0).otherwise(-1.0)
+        return F.struct(*[(m[c] * sign).alias(c) for c in "axy"])
+
+    def summed(acc: Column, m: Column) -> Column:
+        return F.struct(*[(acc[c] + m[c]).alias(c) for c in "axy"])
+
+    def of_shape(shape: Column) -> Column:
+        origin = F.try_element_at(F.try_element_at(shape, F.lit(1)), F.lit(1))
+        each = F.transform(F.transform(shape, lambda ring: of_ring(ring, origin)), signed)
+        mean_x, mean_y = outer_ring_mean(shape)
+        return _with(
+            F.aggregate(each, F.struct(*[F.lit(0.0).alias(c) for c in "axy"]), summed),
+            lambda m: F.struct(
+                F.when(m["a"] > 0, origin["x"] + F.try_divide(m["x"], 3 * m["a"])).otherwise(mean_x).alias("x"),
+                F.when(m["a"] > 0, origin["y"] + F.try_divide(m["y"], 3 * m["a"])).otherwise(mean_y).alias("y"),
+            ),
+        )
+
+    return _with(rings, of_shape)
+
+
 def outer_ring_mean(rings: Column) -> tuple[Column, Column]:
     """Mean of the distinct vertices of the first ring; null for a shape without one."""
     pts = F.array_distinct(F.try_element_at(rings, F.lit(1)))

@@ -96,7 +96,7 @@ def disc_union_moments(cx: float, cy: float, r: float, dx, dy, rn) -> tuple[floa
     return area, mx, my
 
 
-def _edges(xs, ys, sizes) -> np.ndarray:
+def polygon_edges(xs, ys, sizes) -> np.ndarray:
     """Edges (ax, ay, bx, by) of closed rings given flattened vertices."""
     xs, ys = np.asarray(xs, float), np.asarray(ys, float)
     out, at = [], 0
@@ -187,7 +187,7 @@ def _shared_length(ya: np.ndarray, yb: np.ndarray) -> float:
 
 def polygon_overlap_area(axs, ays, asizes, bxs, bys, bsizes) -> float:
     """Area shared by two even-odd polygons; 0 when it is within what rounding can cause."""
-    ea, eb = _edges(axs, ays, asizes), _edges(bxs, bys, bsizes)
+    ea, eb = polygon_edges(axs, ays, asizes), polygon_edges(bxs, bys, bsizes)
     if len(ea) == 0 or len(eb) == 0:
         return 0.0
     x0 = max(min(ea[:, 0].min(), ea[:, 2].min()), min(eb[:, 0].min(), eb[:, 2].min()))
@@ -212,7 +212,7 @@ def polygons_overlap(axs, ays, asizes, bxs, bys, bsizes) -> bool:
 
     Boundaries that clearly cross share some; the area decides the rest.
     """
-    ea, eb = _edges(axs, ays, asizes), _edges(bxs, bys, bsizes)
+    ea, eb = polygon_edges(axs, ays, asizes), polygon_edges(bxs, bys, bsizes)
     if len(ea) == 0 or len(eb) == 0:
         return False
     if len(_crossings(ea, eb, _rounding(ea, eb))):
@@ -222,7 +222,7 @@ def polygons_overlap(axs, ays, asizes, bxs, bys, bsizes) -> bool:
 
 def ring_area(xs, ys, sizes) -> float:
     """Even-odd area of flattened rings (slab sweep, no nesting assumed)."""
-    e = _edges(xs, ys, sizes)
+    e = polygon_edges(xs, ys, sizes)
     if len(e) == 0:
         return 0.0
     xsu = np.unique(e[:, 0])
@@ -246,7 +246,7 @@ def _point_seg_dist(px, py, e: np.ndarray) -> np.ndarray:
 
 def point_polygon_distance(px: float, py: float, xs, ys, sizes) -> float:
     """Distance from a point to an even-odd polygon (0 inside or on it)."""
-    e = _edges(xs, ys, sizes)
+    e = polygon_edges(xs, ys, sizes)
     if len(e) == 0:
         return math.inf
     d = float(_point_seg_dist(px, py, e).min())
@@ -257,7 +257,7 @@ def point_polygon_distance(px: float, py: float, xs, ys, sizes) -> float:
 
 def polygon_distance(axs, ays, asizes, bxs, bys, bsizes) -> float:
     """Distance between two even-odd polygons (0 when they touch, overlap or nest)."""
-    ea, eb = _edges(axs, ays, asizes), _edges(bxs, bys, bsizes)
+    ea, eb = polygon_edges(axs, ays, asizes), polygon_edges(bxs, bys, bsizes)
     if len(ea) == 0 or len(eb) == 0:
         return math.inf
     if _any_touch(ea, eb):

@@ -9,15 +9,18 @@ Arrow-batched pandas UDFs (:mod:`pyrolink.functions.shapes`).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from pyrolink.functions import shapes
+from pyrolink import session
+from pyrolink.functions import geo, shapes, union
 from pyrolink.operators.spatial_join import box_pairs, prefixed, with_disc_box
 
 UNION_CELL_M = 2000.0
@@ -101,6 +104,98 @@ def union_area_by_group(
     )
 
 
+def _cell_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part of every shape in each grid cell: that it fills the cell, or its edges there."""
+    for batch in batches:
+        rows, gx, gy, full, edges = [], [], [], [], []
+        for i, row in enumerate(batch.drop_columns(["g"]).to_pylist()):
+            if row["kind"] == "disc":
+                xs, ys = union.disc_ring(row["x"], row["y"], row["r"])
+                outline = shapes.polygon_edges(xs, ys, [len(xs)])
+            else:
+                outline = shapes.polygon_edges(row["xs"], row["ys"], row["sizes"])
+            for cx, cy, piece in union.by_cell(outline, UNION_CELL_M):
+                rows.append(i)
+                gx.append(cx)
+                gy.append(cy)
+                full.append(union.fills(piece, _cell_box(cx, cy)))
+                edges.append(None if full[-1] else piece.ravel())
+            if len(rows) > 10_000:
+                yield _cell_batch(batch, rows, gx, gy, full, edges)
+                rows, gx, gy, full, edges = [], [], [], [], []
+        yield _cell_batch(batch, rows, gx, gy, full, edges)
+
+
+def _cell_box(gx: int, gy: int) -> union.Box:
+    return gx * UNION_CELL_M, gy * UNION_CELL_M, (gx + 1) * UNION_CELL_M, (gy + 1) * UNION_CELL_M
+
+
+def _cell_batch(batch: pa.RecordBatch, rows, gx, gy, full, edges) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [
+            batch.column("g").take(pa.array(rows, pa.int64())),
+            pa.array(gx, pa.int64()),
+            pa.array(gy, pa.int64()),
+            pa.array(full, pa.bool_()),
+            pa.array(edges, pa.list_(pa.float64())),
+        ],
+        ["g", "gx", "gy", "full", "edges"],
+    )
+
+
+@pandas_udf(T.DoubleType())
+def _cell_union_area(gx: pd.Series, gy: pd.Series, pieces: pd.Series) -> pd.Series:
+    areas = [
+        union.union_area([np.reshape(p, (-1, 4)) for p in many], _cell_box(x, y)) for x, y, many in zip(gx, gy, pieces)
+    ]
+    return pd.Series(areas, dtype="float64")
+
+
+@pandas_udf(T.StringType())
+def geojson_polygon(
+    kind: pd.Series, x: pd.Series, y: pd.Series, r: pd.Series, xs: pd.Series, ys: pd.Series, sizes: pd.Series
+) -> pd.Series:
+    """Coordinates of each member as a GeoJSON polygon in degrees; null for one without rings."""
+    out = []
+    for k, cx, cy, cr, px, py, n in zip(kind, x, y, r, xs, ys, sizes):
+        if k == "disc":
+            px, py = union.disc_ring(cx, cy, cr)
+            n = [len(px)]
+        lon, lat = geo.lon_lat(np.asarray(px, float), np.asarray(py, float))
+        points = [f"[{a:.7f},{b:.7f}]" for a, b in zip(lon, lat)]
+        ends = np.cumsum(n).astype(int).tolist()
+        rings = [f"[{','.join(points[a:b])}]" for a, b in zip([0, *ends], ends)]
+        out.append(f"[{','.join(rings)}]" if rings else None)
+    return pd.Series(out, dtype="object")
+
+
+def outline_area_by_group(members: DataFrame, group: str) -> DataFrame:
+    """``(group, area_m2)``: area of the union of each group's discs and polygons, overlaps counted once.
+
+    ``members``: the group, ``kind`` (``disc`` or ``poly``), ``x, y, r`` of
+    discs and the flattened closed rings ``xs, ys, sizes`` of polygons, in
+    metres.  Groups of discs alone are exact.  In others, discs count as
+    polygons (0.04 % smaller); each shape is cut up by grid cells, and cells
+    are united and added up on their own.  A cell that one shape fills keeps
+    nothing of the others.
+    """
+    shape = ["kind", "x", "y", "r", "xs", "ys", "sizes"]
+    rows = members.select(F.col(group).alias("g"), *shape).distinct()
+    mixed = rows.where("kind <> 'disc'").select("g").distinct()
+    discs = union_area_by_group(rows.join(mixed, "g", "left_anti"), "g").select("g", F.col("union_area_m2").alias("area_m2"))
+    columns = T.StructType.fromDDL("gx long, gy long, full boolean, edges array<double>").fields
+    columns = T.StructType([T.StructField("g", rows.schema["g"].dataType), *columns])
+    pieces = session.stored(rows.join(mixed, "g", "left_semi").mapInArrow(_cell_pieces, columns), "outline-cells")
+    full = pieces.where("full").select("g", "gx", "gy").distinct()
+    border = pieces.where("not full").join(full, ["g", "gx", "gy"], "left_anti")
+    border = border.groupBy("g", "gx", "gy").agg(F.collect_list("edges").alias("pieces"))
+    cells = full.select("g", F.lit(UNION_CELL_M**2).alias("area_m2")).unionByName(
+        border.select("g", _cell_union_area("gx", "gy", "pieces").alias("area_m2"))
+    )
+    areas = cells.groupBy("g").agg(F.sum("area_m2").alias("area_m2"))
+    return discs.unionByName(areas).withColumnRenamed("g", group)
+
+
 @pandas_udf(T.BooleanType())
 def polygons_overlap(
     axs: pd.Series, ays: pd.Series, asz: pd.Series, bxs: pd.Series, bys: pd.Series, bsz: pd.Series

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pyrolink import session
 from pyrolink.functions import rings as R
-from pyrolink.functions.geo import ACRE_M2, valid_lat_lon
+from pyrolink.functions.geo import ACRE_M2, unproject, valid_lat_lon
 from pyrolink.operators import ingest
 from pyrolink.operators.assoc import id_islands
 from pyrolink.plans import ground as G
@@ -157,10 +157,10 @@ def load_polygons(inp: Inputs, c: cfg.SourceConfig, root: str) -> DataFrame:
                           c.slug, c.new_data_policy)
     stored = ingest.valid_polygons(_stored(spark, root, "raw_polygons", c.slug))
     f, _ = P.perimeter_fires(inp, P.perimeter_records(inp, stored))
-    mx, my = R.outer_ring_mean(F.col("rings"))
-    clumps = f.select(
+    lon, lat = unproject(F.col("centre.x"), F.col("centre.y"))
+    clumps = f.withColumn("centre", R.centroid(R.project_rings(F.col("rings")))).select(
         F.col("row_id").alias("clump_id"), "start_date", "end_date", F.lit(1).cast("bigint").alias("n_members"),
-        "area_m2", mx.alias("lon"), my.alias("lat"), "fire_key", "fire_id", "source",
+        "area_m2", lon.alias("lon"), lat.alias("lat"), "fire_key", "fire_id", "source",
     )
     sinks.write_partition(
         clumps.select(F.col("clump_id").alias("raw_id"), F.lit(None).cast("timestamp").alias("ingest_time"),

@@ -9,7 +9,9 @@ event's attributes from its highest-weighted members and spreads its area
 over days and places from the clumps of its top growth-weight members.
 
 Tables written under the output folder, partitioned by ``stream_id``:
-``event``, ``event_fires`` and ``event_day``.  Before writing, the stream's
+``event``, ``event_fires`` (with a hash of each fire's state), ``event_links``
+(the links between its fires), ``event_day`` and ``event_outline`` (the shapes
+whose union is the event's outline, one a row).  Before writing, the stream's
 stored events overlapping the window are purged; others are kept.
 """
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +42,9 @@ from pyrolink.sources import configs as cfg
 from pyrolink.sources import sinks
 
 DEFAULT_STREAM_ID = 2
-EVENT_TABLES = ("event", "event_fires", "event_day")
+EVENT_TABLES = ("event", "event_fires", "event_links", "event_day", "event_outline")
+FIRE_KEY = ["source", "fire_id"]
+LINK_COLS = ["seed_source", "seed_id", "other_source", "other_id"]
 
 
 @dataclass
@@ -77,7 +82,7 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
     fires = fire.select(
         "source", "fire_id", "start_date", "end_date", "area_m2",
         F.col("fire_name").alias("name"), F.col("fire_type").alias("ftype"), "probability",
-        F.xxhash64("start_date", "end_date", "n_members", F.round("area_m2"), "fire_name", "fire_type").alias("state"),
+        "n_members",
     )
     members, clumps, dets = [], [], None
 
@@ -89,7 +94,7 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
             F.col("raw_id").alias("det_id"), "ingest_time", "clump_id"
         )
         m = nodes.join(raw_links, ["det_id", "ingest_time"]).join(links, ["clump_id", "source"])
-        loc = union_area_by_group(m, group="clump_id")
+        loc = union_area_by_group(m, group="clump_id", grow_col="grow")
         lon, lat = geo.unproject(F.col("cx"), F.col("cy"))
         clumps.append(
             clump_rows.where(F.col("source").isin(sat)).join(links, ["clump_id", "source"])
@@ -127,13 +132,23 @@ def stream_fires(inp: Inputs, slugs, root: str) -> StreamFires:
         ).join(links, ["clump_id", "source"])
         members.append(rc.polygon_members(shapes.select("source", "fire_id", "rings")))
 
-    def union(frames):
-        out = frames[0]
-        for fr in frames[1:]:
-            out = out.unionByName(fr)
-        return out
+    members, clumps = reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, clumps)
+    return StreamFires(_with_state(fires, members, clumps, inp.weights), members, clumps, dets)
 
-    return StreamFires(fires, union(members), union(clumps), dets)
+
+def _with_state(fires: DataFrame, members: DataFrame, clumps: DataFrame, weights: DataFrame) -> DataFrame:
+    """Fires with ``state``: a hash that changes with anything that an event takes from a fire or its source."""
+    def summed(rows: DataFrame, name: str, *columns) -> DataFrame:
+        # A sum doesn't depend on the order of rows, and repeated ones don't cancel out.
+        return rows.groupBy(*FIRE_KEY).agg(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias(name))
+
+    shapes = summed(members, "shapes", *rc.MEMBER_COLS)
+    places = summed(clumps, "places", "start_date", "end_date", F.round("area_m2"), F.round("lon", 6), F.round("lat", 6))
+    source = weights.select("source", F.xxhash64(*[c for c in weights.columns if c != "source"]).alias("weights"))
+    own = ["start_date", "end_date", F.round("area_m2"), "name", "ftype", "probability", "n_members"]
+    return fires.join(shapes, FIRE_KEY, "left").join(places, FIRE_KEY, "left").join(F.broadcast(source), "source", "left").select(
+        *[c for c in fires.columns if c != "n_members"], F.xxhash64(*own, "shapes", "places", "weights").alias("state")
+    )
 
 
 @dataclass
@@ -141,7 +156,9 @@ class Reconciled:
     stream: cfg.Stream
     events: DataFrame  # event key struct "event" and resolved attributes
     event_fires: DataFrame
+    event_links: DataFrame
     event_days: DataFrame
+    outlines: DataFrame
     detections: DataFrame | None
 
 
@@ -151,18 +168,17 @@ def reconcile(inp: Inputs, stream: cfg.Stream, root: str, exclude_fires: DataFra
     fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
     if exclude_fires is not None:
         fires = fires.join(exclude_fires.select("source", "fire_id"), ["source", "fire_id"], "left_anti")
-    keys = fires.select("source", "fire_id")
-    members = sf.members.join(keys, ["source", "fire_id"], "left_semi")
-    edges = rc.link_edges(fires, members, inp.weights)
-    fe = rc.events_of(fires, edges).checkpoint()
-    return resolve(inp, stream, sf, fe)
+    links = rc.link_edges(fires, sf.members, inp.weights).checkpoint()
+    fe = rc.events_of(fires, links).checkpoint()
+    return resolve(inp, stream, sf, fe, links)
 
 
-def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame) -> Reconciled:
+def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame, links: DataFrame) -> Reconciled:
     """Event attributes, fire links and daily rows from fires labelled with their ``event``.
 
     ``fe``: the fire columns of :class:`StreamFires` plus ``event``, the
-    struct(fire_id, source) of the event's smallest member fire.
+    struct(fire_id, source) of the event's smallest member fire.  ``links``:
+    the links between those fires.
     """
     w = inp.weights
     m = fe.select("event", "source", "fire_id", "area_m2", "name", "ftype", "start_date", "end_date", "probability")
@@ -178,10 +194,9 @@ def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame) ->
         "event", "day", "lon", "lat", (F.col("fraction") * F.col("total_area_m2")).alias("daily_area_m2")
     )
     span = days.groupBy("event").agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
-    shape = ev.top_weight(m, w, ("shape",)).groupBy("event").agg(F.count(F.lit(1)).alias("n_outline_members"))
     event_id = F.xxhash64(F.lit(stream.stream_id), F.col("event.fire_id"), F.col("event.source"))
     events = (
-        attrs.join(prob, "event").join(span, "event", "left").join(shape, "event", "left")
+        attrs.join(prob, "event").join(span, "event", "left")
         .withColumn("event_id", event_id)
         .withColumn("event_key", F.format_string("%s:%d", F.col("event.source"), F.col("event.fire_id")))
         .withColumn("stream_id", F.lit(stream.stream_id).cast("bigint"))
@@ -191,12 +206,19 @@ def resolve(inp: Inputs, stream: cfg.Stream, sf: StreamFires, fe: DataFrame) ->
     event_days = days.join(events.select("event", "event_id", "event_key"), "event").withColumn(
         "stream_id", F.lit(stream.stream_id).cast("bigint")
     )
+    sid = F.lit(stream.stream_id).cast("bigint").alias("stream_id")
+    seed = fe.select(event_id.alias("event_id"), F.col("source").alias("seed_source"), F.col("fire_id").alias("seed_id"))
+    event_links = links.join(seed, ["seed_source", "seed_id"]).select("event_id", *LINK_COLS, sid)
+    top = ev.top_weight(m, w, ("shape",)).select(event_id.alias("event_id"), *FIRE_KEY)
+    outlines = sf.members.join(top, FIRE_KEY).select(
+        "event_id", *FIRE_KEY, "kind", "x", "y", "r", "xs", "ys", "sizes", sid
+    )
     dets = None
     if sf.detections is not None:
         dets = sf.detections.join(fe.select("source", "fire_id", "event"), ["source", "fire_id"]).join(
             events.select("event", "event_key"), "event"
         )
-    return Reconciled(stream, events, event_fires, event_days, dets)
+    return Reconciled(stream, events, event_fires, event_links, event_days, outlines, dets)
 
 
 def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFrame | None = None) -> None:
@@ -213,6 +235,8 @@ def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFram
             "fire_type", F.current_date().alias("create_date"), "stream_id",
         ),
         "event_fires": r.event_fires,
+        "event_links": r.event_links,
+        "event_outline": r.outlines,
         "event_day": r.event_days.select(
             "event_id", F.col("day").alias("event_date"), "lon", "lat", "daily_area_m2", "stream_id"
         ),
@@ -223,14 +247,25 @@ def write_events(spark: SparkSession, r: Reconciled, root: str, doomed: DataFram
             doomed = purge.doomed_events(stored["event"], s.stream_id, s.window_start, s.window_end, None)
         gone = doomed.select("event_id", "stream_id").unionByName(r.events.select("event_id", "stream_id"))
         kept = purge.purge(stored, gone)
-        new = {t: kept[t].select(*new[t].columns).unionByName(new[t]).checkpoint() for t in EVENT_TABLES}
+        new |= {t: kept[t].select(*new[t].columns).unionByName(new[t]).checkpoint() for t in kept}
     write_event_tables(new, root, s.stream_id)
 
 
 def stored_events(spark: SparkSession, root: str, stream_id: int) -> dict[str, DataFrame] | None:
     """The stored event tables of one stream, or None before its first run."""
     stored = {t: sinks.read_partition(spark, root, t, "stream_id", stream_id) for t in EVENT_TABLES}
-    return None if any(v is None for v in stored.values()) else stored
+    return None if stored["event"] is None else {t: rows for t, rows in stored.items() if rows is not None}
+
+
+def described(stored: dict[str, DataFrame]) -> DataFrame:
+    """Stored events with their number of fires and their smallest fire as key."""
+    keys = stored["event_fires"].groupBy("event_id").agg(
+        F.min(F.struct("fire_id", "source")).alias("first"), F.count(F.lit(1)).alias("n_fires")
+    )
+    return stored["event"].join(keys, "event_id").select(
+        "event_id", F.col("first.source").alias("event_source"), F.col("first.fire_id").alias("event_fire_id"), "n_fires",
+        "start_date", "end_date", "total_area_m2", "display_name", "fire_type", "probability",
+    )
 
 
 def write_event_tables(tables: dict[str, DataFrame], root: str, stream_id: int) -> None:
@@ -252,90 +287,55 @@ def purge_events(spark: SparkSession, root: str, stream_id: int, window_start, w
     return counts
 
 
-# Source name of event nodes in an incremental run; never a source slug.
-EVENT_NODE_SOURCE = "~event"
-
-
-def _is_event_node(column: str) -> F.Column:
-    return F.col(column) == EVENT_NODE_SOURCE
-
-
 def reconcile_incremental(inp: Inputs, stream: cfg.Stream, root: str) -> DataFrame:
-    """Reconcile fires that arrived since the stream's stored run into its events.
-
-    A stored event is stale when one of its fires has changed (grown, merged
-    or renamed) or vanished since: it is dropped, and what is left of its fires
-    counts as new.  Fires of other stored events are left out.  Each of those
-    events overlapping the window joins as one node whose shape is the
-    union of its fires' shapes, with no date or location uncertainty (it
-    reaches only what touches it; new fires reach it with their own source's
-    uncertainty).  Connected components of the new fires and event nodes
-    (events are not linked with each other) decide the outcome: an event in
-    a component with new fires is replaced by one merged event holding its
-    old fires and the new ones; components of new fires alone become new
-    events; events no new fire reaches are kept unchanged.  Merged and new
-    events are resolved from all their fires exactly as in a full run.
+    """Bring a stream's stored events up to date after new deliveries, as one run over all rows would leave them.
+
+    Whether two fires link depends on these two and their sources alone, so the
+    stored links between unchanged fires still hold.  Only fires that are new or
+    have changed in any way (moved, grown, merged, renamed) look for links
+    again, in both directions and with each seed's own reach.  Events that lost
+    a fire or are reached by a new link are built again from all their fires;
+    all others stay as stored.  The order of deliveries makes no difference.
 
     Returns the stream's stored events after the run with ``status``:
-    ``kept``, ``merged`` (built again from fires of stored events) or ``new``.  Without stored events this is a full run.
+    ``kept``, ``merged`` (built again with fires of stored events) or ``new``.
+    Without stored events and links this is a full run.
     """
-    spark = inp.spark
-    sid = stream.stream_id
+    spark, sid = inp.spark, stream.stream_id
     stored = stored_events(spark, root, sid)
-    if stored is None:
-        r = reconcile(inp, stream, root)
-        write_events(spark, r, root)
-        out = sinks.read_partition(spark, root, "event", "stream_id", sid)
-        return out.withColumn("status", F.lit("new"))
+    if stored is None or "event_links" not in stored:
+        write_events(spark, reconcile(inp, stream, root), root)
+        return sinks.read_partition(spark, root, "event", "stream_id", sid).withColumn("status", F.lit("new"))
     sf = stream_fires(inp, stream.source_slugs, root)
-    ws, we = F.lit(stream.window_start).cast("date"), F.lit(stream.window_end).cast("date")
+    sf.fires = sf.fires.checkpoint()
     fires = P.fires_in_window(sf.fires, stream.source_slugs, stream.window_start, stream.window_end)
-    fire_key = ["source", "fire_id"]
-    links = stored["event_fires"].select("event_id", "source", "fire_id", "state")
-    stale = links.join(sf.fires, [*fire_key, "state"], "left_anti").select("event_id").distinct().checkpoint()
-    fresh = links.join(stale, "event_id", "left_anti")
-    left_over = links.join(stale, "event_id", "left_semi")
-    todo = fires.select(*fire_key).unionByName(left_over.select(*fire_key)).join(fresh, fire_key, "left_anti")
-    new = sf.fires.join(todo, fire_key, "left_semi")
-    existing = stored["event"].join(stale, "event_id", "left_anti").where((F.col("start_date") <= we) & (F.col("end_date") >= ws)).select(
-        "event_id", "start_date", "end_date"
-    )
-    old_ef = fresh.join(existing.select("event_id"), "event_id", "left_semi").select(
-        "event_id", "source", "fire_id"
-    )
-    ev_nodes = existing.select(
-        F.lit(EVENT_NODE_SOURCE).alias("source"), F.col("event_id").alias("fire_id"), "start_date", "end_date"
-    )
-    ev_members = sf.members.join(old_ef, ["source", "fire_id"]).select(
-        *[F.lit(EVENT_NODE_SOURCE).alias(c) if c == "source" else
-          (F.col("event_id").alias(c) if c == "fire_id" else F.col(c)) for c in rc.MEMBER_COLS]
-    )
-    nodes = new.select("source", "fire_id", "start_date", "end_date").unionByName(ev_nodes)
-    members = sf.members.join(new.select("source", "fire_id"), ["source", "fire_id"], "left_semi").select(
-        *rc.MEMBER_COLS
-    ).unionByName(ev_members)
-    edges = rc.link_edges(nodes, members, inp.weights).where(~(_is_event_node("seed_source") & _is_event_node("other_source")))
-    g = rc.events_of(nodes, edges).select("source", "fire_id", F.col("event").alias("group")).checkpoint()
-    hit = g.where(~_is_event_node("source")).select("group").distinct()
-    g_hit = g.join(hit, "group", "left_semi")
-    doomed = g_hit.where(_is_event_node("source")).select(F.col("fire_id").alias("event_id")).unionByName(
-        stale
-    ).withColumn("stream_id", F.lit(sid).cast("bigint"))
-    old_part = g_hit.where(_is_event_node("source")).select("group", F.col("fire_id").alias("event_id")).join(
-        old_ef, "event_id"
-    ).select("group", "source", "fire_id")
-    grouped = g_hit.where(~_is_event_node("source")).select("group", "source", "fire_id").unionByName(old_part)
-    key = grouped.groupBy("group").agg(F.min(F.struct("fire_id", "source")).alias("event"))
-    fe = grouped.join(key, "group").join(sf.fires, ["source", "fire_id"]).drop("group").checkpoint()
-    r = resolve(inp, stream, sf, fe)
-    merged_ids = r.event_fires.join(links, fire_key, "left_semi").select(
-        "event_id"
-    ).distinct().withColumn("was_merged", F.lit(True))
-    fresh = r.events.select("event_id").withColumn("is_fresh", F.lit(True)).join(merged_ids, "event_id", "left")
-    status = fresh.select(
-        "event_id", F.when(F.col("was_merged"), F.lit("merged")).otherwise(F.lit("new")).alias("status")
+    known = stored["event_fires"].select("event_id", *FIRE_KEY, "state")
+    same = known.join(sf.fires, [*FIRE_KEY, "state"], "left_semi").select("event_id", *FIRE_KEY).checkpoint()
+    changed = fires.join(same, FIRE_KEY, "left_anti").select(*FIRE_KEY).checkpoint()
+    found = rc.link_edges(fires, sf.members, inp.weights, only_seeds=changed).unionByName(
+        rc.link_edges(fires, sf.members, inp.weights, only_others=changed)
+    ).distinct().checkpoint()
+
+    ends = [found.select(F.col(f"{side}_source").alias("source"), F.col(f"{side}_id").alias("fire_id")) for side in ("seed", "other")]
+    reached = same.join(ends[0].unionByName(ends[1]), FIRE_KEY, "left_semi").select("event_id")
+    lost = known.join(same, FIRE_KEY, "left_anti").select("event_id")
+    stale = reached.unionByName(lost).distinct().checkpoint()
+    settled = same.join(stale, "event_id", "left_anti")
+    todo = fires.join(settled, FIRE_KEY, "left_anti").checkpoint()
+
+    links = stored["event_links"].join(stale, "event_id", "left_semi").select(*LINK_COLS)
+    unchanged = todo.join(changed, FIRE_KEY, "left_anti")
+    for side in ("seed", "other"):
+        held = unchanged.select(F.col("source").alias(f"{side}_source"), F.col("fire_id").alias(f"{side}_id"))
+        links = links.join(held, [f"{side}_source", f"{side}_id"], "left_semi")
+    links = links.select(*LINK_COLS).unionByName(found).checkpoint()
+    r = resolve(inp, stream, sf, rc.events_of(todo, links).checkpoint(), links)
+
+    merged = r.event_fires.join(known.select(*FIRE_KEY), FIRE_KEY, "left_semi").select("event_id").distinct()
+    status = r.events.select("event_id").join(merged.withColumn("merged", F.lit("merged")), "event_id", "left").select(
+        "event_id", F.coalesce("merged", F.lit("new")).alias("status")
     ).checkpoint()
-    write_events(spark, r, root, doomed)
+    write_events(spark, r, root, stale.withColumn("stream_id", F.lit(sid).cast("bigint")))
     out = sinks.read_partition(spark, root, "event", "stream_id", sid)
     return out.join(status, "event_id", "left").withColumn("status", F.coalesce("status", F.lit("kept")))
 
