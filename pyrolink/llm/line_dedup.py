@@ -1,15 +1,20 @@
-"""Removal of repeated passages of two and more lines.
-
-Every two neighbouring lines of a document are a window; blank lines between
-them do not count.  A window that also stands at an earlier place of the corpus
-is removed, so any repeated passage goes from its first line to its last,
-wherever it stands and whatever surrounds it.
-
-Windows of equal hash are compared byte for byte.  All steps are DataFrame
-expressions, and only windows whose hash repeats are shuffled with their text.
-Texts are shuffled twice: once to cut out these windows, once to put the
-removals back beside their documents.  What is joined grows with the corpus, so
-no side is broadcast.
+"""Removal of repeated passages of several lines.
+
+A document is cut into chunks where a rolling hash over the hashes of
+neighbouring lines says so.  The content alone decides, so the same passage is
+cut at the same places wherever it stands, and a chunk that stands at an earlier
+place of the corpus is removed.  A passage may be shorter than a chunk, or begin
+and end inside one.  Short windows of lines find these parts; inside a chunk
+that is a copy itself they are not needed, so long copies are compared once and
+not window by window.
+
+A chunk or window has at least two lines and ``LEAST_CHARACTERS``, so closing
+braces or short answers that many texts share stay where they are.  Blank lines
+don't count.  Those of equal hash are compared byte for byte.  All steps are
+DataFrame expressions, and only passages whose hash repeats are shuffled with
+their text.  Texts are shuffled twice: once to cut out these passages, once to
+put the removals back beside their documents.  What is joined grows with the
+corpus, so no side is broadcast.
 """
 
 from __future__ import annotations
@@ -21,6 +26,12 @@ from pyspark.sql import functions as F
 
 from pyrolink import session
 
+#: Average number of lines of a chunk.
+CHUNK_LINES = 8
+#: A window grows up to this many lines to reach the least size.
+WINDOW_LINES = 6
+LEAST_CHARACTERS = 30
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row, however often it is named."""
@@ -36,62 +47,106 @@ def _document(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
 
 
-def _windows(lines: Column) -> Column:
-    """Every two neighbouring lines that are not blank.
+def _passages(lines: Column) -> Column:
+    """The chunks and windows of a document.
 
-    ``first`` and ``second`` are their numbers and ``h`` is their hash.  Lines
-    from ``start`` to before ``end`` go with them: the blank lines after each,
-    and those at the top of the document with its first line.
+    ``first`` and ``last`` are the numbers of their outer lines and ``h`` is
+    their hash.  Lines from ``start`` to before ``end`` go with them: the blank
+    lines after the last, and those at the top of the document with its first.
     """
 
-    def pairs(filled: Column) -> Column:
-        return F.transform(
-            F.slice(filled, 1, F.greatest(F.size(filled) - 1, F.lit(0))),
-            lambda first, i: F.struct(
-                F.when(i == 0, 0).otherwise(first).alias("start"),
-                F.coalesce(F.get(filled, i + 2), F.size(lines)).alias("end"),
-                first.alias("first"),
-                F.get(filled, i + 1).alias("second"),
-                F.xxhash64(F.get(lines, first), F.get(lines, F.get(filled, i + 1))).alias("h"),
-            ),
+    def of_filled(filled: Column) -> Column:
+        return _let(F.transform(filled, lambda i: _line_digest(F.get(lines, i))), lambda digests: of_digests(filled, digests))
+
+    def of_digests(filled: Column, digests: Column) -> Column:
+        n = F.size(filled)
+
+        def passage(first: Column, last: Column, chunk: bool) -> Column:
+            return F.struct(
+                F.when(first == 0, 0).otherwise(F.get(filled, first)).alias("start"),
+                F.coalesce(F.get(filled, last + 1), F.size(lines)).alias("end"),
+                F.get(filled, first).alias("first"),
+                F.get(filled, last).alias("last"),
+                F.xxhash64(F.slice(digests, first + 1, last - first + 1)).alias("h"),
+                F.lit(chunk).alias("chunk"),
+            )
+
+        def long_enough(first: Column, last: Column) -> Column:
+            size = F.aggregate(F.slice(digests, first + 1, last - first + 1), F.lit(0), lambda sum_, d: sum_ + d["size"])
+            return (last > first) & (size >= LEAST_CHARACTERS)
+
+        def rolled(i: Column) -> Column:
+            return F.xxhash64(F.get(digests, i - 1), F.get(digests, i))
+
+        cuts = F.filter(F.sequence(F.lit(0), n), lambda i: (i == 0) | (i == n) | (F.pmod(rolled(i), F.lit(CHUNK_LINES)) == 0))
+        chunks = _let(cuts, lambda cut: F.filter(
+            F.transform(F.slice(cut, 1, F.size(cut) - 1), lambda first, i: F.when(
+                long_enough(first, F.get(cut, i + 1) - 1), passage(first, F.get(cut, i + 1) - 1, True))),
+            lambda c: c.isNotNull(),
+        ))
+        # The shortest window that ends at each line.
+        before = lambda last: F.filter(F.sequence(F.lit(1), F.lit(WINDOW_LINES - 1)), lambda k: (k <= last) & long_enough(last - k, last))
+        windows = F.filter(
+            F.transform(F.sequence(F.lit(0), n - 1), lambda last: _let(
+                F.get(before(last), F.lit(0)), lambda k: F.when(k.isNotNull(), passage(last - k, last, False)))),
+            lambda w: w.isNotNull(),
         )
+        return F.when(n > 1, F.concat(chunks, windows))
 
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    return _let(F.filter(numbers, lambda i: F.trim(F.get(lines, i), F.lit(" \t\r")) != ""), pairs)
+    return _let(F.filter(numbers, lambda i: _filled(F.get(lines, i))), of_filled)
+
+
+def _filled(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r")) != ""
+
+
+def _line_digest(line: Column) -> Column:
+    return F.struct(F.xxhash64(line).alias("h"), F.length(F.trim(line, F.lit(" \t\r"))).alias("size"))
 
 
 def _repeated(docs: DataFrame) -> DataFrame:
     """``(doc, removed)``: the stretches of lines of each document that stand at an earlier place.
 
     ``docs`` has the columns ``doc`` and ``lines``.  Places are ordered by
-    document and line.  A window never counts as a copy of one that it overlaps.
+    document and line.  A passage never counts as a copy of one that it overlaps.
     """
-    windows = docs.select("doc", F.explode(_windows(F.col("lines"))).alias("w")).select("doc", "w.h", "w")
-    often = session.stored(windows.groupBy("h").count().where("count > 1").select("h"), "hashes")
-    some = windows.join(often.hint("merge"), "h").groupBy("doc").agg(F.collect_set("w").alias("some"))
-    text = lambda w: F.concat_ws("\n", F.get("lines", w["first"]), F.get("lines", w["second"]))
-    cut = F.transform("some", lambda w: F.struct(w.alias("w"), text(w).alias("passage")))
-    found = docs.join(some, "doc").select("doc", F.explode(cut).alias("c")).select("doc", "c.w.*", "c.passage")
-    found = session.stored(found, "windows")
-    place = F.struct("doc", "first", "second")
+    passages = docs.select("doc", F.explode(_passages(F.col("lines"))).alias("p")).select("doc", "p.h", "p")
+    place = F.struct("doc", "p.first", "p.last")
+    often = passages.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")).where("n > 1")
+    often = session.stored(often.select("h", "place"), "hashes")
+    copied = F.struct("p.*", (F.col("p.chunk") & (place != F.col("place"))).alias("copied"))
+    some = passages.join(often.hint("merge"), "h").groupBy("doc").agg(F.collect_set(copied).alias("some"))
+    # Windows inside a copied chunk go with it.
+    inside = lambda w, c: ~w["chunk"] & (c["first"] <= w["first"]) & (w["last"] <= c["last"])
+    needed = _let(
+        F.filter("some", lambda c: c["copied"]),
+        lambda chunks: F.filter("some", lambda w: ~F.exists(chunks, lambda c: inside(w, c))),
+    )
+    text = lambda p: F.array_join(F.filter(F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), _filled), "\n")
+    cut = F.transform(needed, lambda p: F.struct(p.alias("p"), text(p).alias("passage")))
+    found = docs.join(some, "doc").select("doc", F.explode(cut).alias("c")).select("doc", "c.p.*", "c.passage")
+    found = session.stored(found.drop("chunk", "copied"), "passages")
+    place = F.struct("doc", "first", "last")
     earliest = session.stored(found.groupBy("h", "passage").agg(F.min(place).alias("earliest")), "earliest")
     later = found.join(earliest.hint("merge"), ["h", "passage"]).where(
-        (F.col("doc") != F.col("earliest.doc")) | (F.col("first") > F.col("earliest.second"))
+        (F.col("doc") != F.col("earliest.doc")) | (F.col("first") > F.col("earliest.last"))
     )
     return later.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
     """The documents without the passages that stand at an earlier place already.
 
-    A passage has at least two lines that are not blank.  Documents are ordered
-    by key, null first, then by a hash of their text; rows with the same key and
-    text count as one document and stay alike.
+    A passage has at least two lines that are not blank and together
+    ``LEAST_CHARACTERS``; shorter repeats stay.  Documents are ordered by key,
+    null first, then by a hash of their text; rows with the same key and text
+    count as one document and stay alike.
 
-    ``text`` holds the lines that are left, and the columns ``removed_lines``
-    and ``all_lines`` their numbers; other columns stay as they are.  A
+    ``text`` holds the lines that are left; other columns stay as they are.  A
     document that loses all lines keeps an empty text, and null becomes an
-    empty text.
+    empty text.  With ``counts`` the columns ``removed_lines`` and
+    ``all_lines`` hold their numbers, in place of input columns of these names.
     """
     repeated = session.stored(_repeated(docs.select(_document(key, text).alias("doc"), _lines(text).alias("lines"))), "removed")
     row = docs.select(F.struct("*").alias("row"), _document(key, text).alias("doc"))
@@ -102,10 +157,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.size("lines"))),
         lambda start, end: F.slice("lines", start + 1, F.greatest(end - start, F.lit(0))),
     )
-    left = joined.select("row", F.size("lines").alias("all_lines"), F.flatten(kept).alias("kept"))
+    left = joined.select("row", F.size("lines").alias("n"), F.flatten(kept).alias("kept"))
+    numbers = {
+        "removed_lines": F.when(F.col("kept").isNull(), 0).otherwise(F.col("n") - F.size("kept")),
+        "all_lines": F.col("n"),
+    } if counts else {}
     columns = [
-        F.coalesce(F.array_join("kept", "\n"), f"row.{c}", F.lit("")).alias(c) if c == text else F.col(f"row.`{c}`")
-        for c in docs.columns
+        F.coalesce(F.array_join("kept", "\n"), f"row.`{c}`", F.lit("")).alias(c) if c == text else F.col(f"row.`{c}`")
+        for c in docs.columns if c not in numbers
     ]
-    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.col("all_lines") - F.size("kept"))
-    return left.select(*columns, removed.alias("removed_lines"), "all_lines")
+    return left.select(*columns, *[n.alias(name) for name, n in numbers.items()])

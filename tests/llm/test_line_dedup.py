@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pyrolink.llm import line_dedup
 
@@ -13,7 +14,8 @@ def texts():
     line = lambda: " ".join(rng.choices(["sun", "moon", "star", "É", "x" * 40], k=rng.randint(3, 9)))
     passage = [line() for _ in range(12)]
     out = ["\n".join([line() for _ in range(rng.randint(1, 9))] + passage[: rng.choice([0, 12])] + [line()]) for _ in range(30)]
-    return [None, "", "\n\n\n\n\n", "\n\n\n\n\n", out[0], out[0], "a\nb", "a\nb", "a\nb\n", *out, "same\n" * 2000]
+    two = "the first of two lines\nand the second"
+    return [None, "", "\n\n\n\n\n", "\n\n\n\n\n", out[0], out[0], two, two, two + "\n", *out, "same\n" * 2000]
 
 
 def check(before, after):
@@ -33,7 +35,7 @@ def test_repeated_passages_go_and_the_first_stays(spark, texts):
     assert len(rows) == len(texts)
     check(dict(enumerate(texts)), {k: r.text for k, r in rows.items()})
     assert rows[4].text == texts[4] and rows[5].text == ""
-    assert (rows[6].text, rows[7].text) == ("a\nb", "")
+    assert (rows[6].text, rows[7].text) == (texts[6], "")
     assert rows[2].text == rows[3].text == texts[2]
     with_passage = [r for r in rows.values() if r.doc_id > 9 and r.all_lines > 12 and r.doc_id != len(texts) - 1]
     assert sum(r.removed_lines >= 6 for r in with_passage) >= 0.8 * (len(with_passage) - 1)
@@ -61,17 +63,74 @@ def test_short_passages_inside_other_text(spark):
     assert left_over(spark, texts) == texts[:4] + ["\n".join(own(d, "a") + own(d, "b")) for d in range(4, 12)]
 
 
+A, B, C, D, E = (f"{name} line of a text made up for this test" for name in ("one", "two", "three", "four", "five"))
+
+
 def test_repeats_within_a_document_and_single_lines(spark):
-    assert left_over(spark, ["}\n}\n}", "x\n}\ny", "a\nb\nc\na\nb"]) == ["}\n}\n}", "x\n}\ny", "a\nb\nc"]
+    texts = [f"{A}\n{A}\n{A}", f"x\n{A}\ny", f"{B}\n{C}\n{D}\n{B}\n{C}"]
+    assert left_over(spark, texts) == [*texts[:2], f"{B}\n{C}\n{D}"]
+
+
+def test_short_common_lines_stay(spark):
+    """Code and talk made up for the test, whose ends or answers are alike."""
+    texts = [
+        "for (a in list) {\n  if (a) {\n    first(a);\n  }\n}\n", "while (b) {\n  if (c) {\n    second(b);\n  }\n}\n",
+        "Are you in?\nYes.\nNo.\nWhy?", "Is it raining?\nYes.\nNo.\nGood.",
+    ]
+    assert left_over(spark, texts) == texts
 
 
 def test_repeated_and_missing_keys_lose_no_text(spark):
-    rows = [(None, "a\nb"), (None, "c\nd\ne"), (1, "x\ny"), (1, "new\nx\ny\nz"), (2, "a\nb\nc\nd\ne")]
+    rows = [(None, f"{A}\n{B}"), (None, f"{C}\n{D}\n{E}"), (1, f"x\n{A}\n{C}"), (1, f"new\n{A}\n{C}\nz"), (2, "\n".join([A, B, C, D, E]))]
     out = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {line for r in out for line in r.text.split("\n") if line} == set("abcdexyz") | {"new"}
+    assert {line for r in out for line in r.text.split("\n") if line} == {A, B, C, D, E, "x", "z", "new"}
     assert [r.text for r in out if r.doc_id == 2] == [""]
 
 
+def plain(texts):
+    """Lines left by comparing every stretch of lines with all that stands before it."""
+    lines = [t.split("\n") for t in texts]
+    least, most = line_dedup.LEAST_CHARACTERS, line_dedup.WINDOW_LINES
+    seen, out = {}, []
+    for d, own in enumerate(lines):
+        gone = set()
+        for last in range(1, len(own)):
+            for first in range(last - 1, max(last - most, -1), -1):
+                stretch = tuple(own[first : last + 1])
+                if sum(map(len, stretch)) >= least:
+                    before = seen.setdefault(stretch, (d, last))
+                    if before[0] < d or before[1] < first:
+                        gone |= set(range(first, last + 1))
+                    break
+        out.append("\n".join(x for i, x in enumerate(own) if i not in gone))
+    return out
+
+
+def test_same_as_comparing_everything(spark):
+    rng = random.Random(8)
+    pool = ["}", "end", "ok", *(f"sentence number {i} of the pool" for i in range(300))]
+    blocks = [rng.choices(pool, k=rng.randint(2, 40)) for _ in range(30)]
+    texts = ["\n".join(x for _ in range(rng.randint(1, 4)) for x in rng.choice(blocks) + rng.choices(pool, k=3)) for _ in range(80)]
+    assert left_over(spark, texts) == plain(texts)
+
+
+def test_chunks_do_not_shift(spark):
+    """A passage is cut alike after any number of other lines."""
+    passage = [f"line {i} of a passage made up for this test" for i in range(60)]
+    texts = ["\n".join([f"own {d} {i}" for i in range(d)] + passage) for d in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(line_dedup._passages(F.split("text", "\n")))).where("chunk").collect()
+    chunks = [{r.h for r in found if r.doc_id == d} for d in range(4)]
+    assert len(set.intersection(*chunks)) >= len(chunks[0]) - 2 > 1
+
+
+def test_clashing_columns(spark):
+    row = (1, "text", "mine", 7, "h")
+    docs = spark.createDataFrame([row], "doc_id long, text string, all_lines string, removed_lines int, h string")
+    assert [tuple(r) for r in line_dedup.remove_repeats(docs, counts=False).collect()] == [row]
+    assert line_dedup.remove_repeats(docs).columns == ["doc_id", "text", "h", "removed_lines", "all_lines"]
+
+
 def test_paragraphs_between_blank_lines(spark):
     """Copies of made-up texts with blank lines between paragraphs go whole."""
     texts = ["\n\n".join(f"text {t} paragraph {i}" for i in range(5 + t)) for t in range(10)]
