@@ -7,7 +7,8 @@ follow each other join into the longest matches, and documents with too large
 a share of matched words can be removed.
 
 The benchmark is the query set.  It is sent to the tasks in blocks of bounded
-size, so a benchmark of any size needs one pass over the documents per block.
+size.  A document meets one block after the other on its way through a task, so
+a benchmark of any size reads the documents once and shuffles none.
 """
 
 from __future__ import annotations
@@ -132,17 +133,17 @@ def find(
     words as first word and word after the last, ``items`` the names of the
     items that occur, in order.  Null and empty texts have no words, items
     without words never occur, and a missing item name counts as ``''``.
-    Keys must be unique.
+    Every row is judged on its own, whatever its key.
     """
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     n_blocks = -(-size // block_bytes) or 1
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
-    def block(number: int) -> DataFrame:
+    def block(rows: DataFrame, number: int) -> DataFrame:
         chosen = benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(n_blocks)) == number)
-        rows = chosen.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.coalesce(item_text, F.lit(""))).collect()
-        shared = spark.sparkContext.broadcast(_queries([r[0] for r in rows], [r[1] for r in rows], window))
+        items = chosen.select(F.coalesce(F.col(item).cast("string"), F.lit("")), F.coalesce(item_text, F.lit(""))).collect()
+        shared = spark.sparkContext.broadcast(_queries([r[0] for r in items], [r[1] for r in items], window))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             q = shared.value
@@ -174,20 +175,23 @@ def find(
                 )
 
         return buffers.map_texts(
-            docs, key, text, run, "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+            rows, "row", "text", run, "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
         )
 
-    out = block(0)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    for number in range(n_blocks):
+        # Rows carry their text only as long as another block needs it, and what earlier blocks have found.
+        carried = ["key"] + ["text"] * (number < n_blocks - 1) + ["spans", "items"] * (number > 0)
+        rows = block(rows.select(F.struct(*carried).alias("row"), "text"), number)
+        before = {c: F.concat(f"row.{c}", c) if c in carried else F.col(c) for c in ("spans", "items")}
+        texts = [F.col("row.text")] if "text" in carried else []
+        rows = rows.select("row.key", *texts, "n_words", *[found.alias(c) for c, found in before.items()])
     if n_blocks > 1:
-        for number in range(1, n_blocks):
-            out = out.unionByName(block(number))
-        out = out.groupBy(key).agg(
-            F.max("n_words").alias("n_words"),
-            _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        rows = rows.withColumns(
+            {"spans": _merged(F.array_sort("spans")), "items": F.array_sort(F.array_distinct("items"))}
         )
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return out.select(key, "n_words", hit.alias("n_hit"), "spans", "items")
+    return rows.select(F.col("key").alias(key), "n_words", hit.alias("n_hit"), "spans", "items")
 
 
 def _merged(spans):

@@ -173,12 +173,14 @@ def _viterbi(score: np.ndarray, count: np.ndarray, penalty: float) -> np.ndarray
 def identify(
     docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", penalty: float = 12.0
 ) -> DataFrame:
-    """``(key, lang, score, spans)`` for every document.
+    """``(key, lang, score, known, spans)`` for every document.
 
     ``lang`` is the language with the most letters (the first by name on a
-    tie), ``score`` its share of them, and ``spans`` lists the stretches of
-    one language with their first and last character offset.  Null, empty and
-    letterless texts get ``und``, score 0 and no spans.
+    tie), ``score`` its share of them, ``known`` the share of letters in a
+    script that some language of the model uses, and ``spans`` lists the
+    stretches of one language with their first and last character offset.
+    Null, empty and letterless texts get ``und``, score and known 0, and no
+    spans.  Every row is judged on its own, whatever its key.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     n_labels = len(model.languages)
@@ -194,6 +196,7 @@ def identify(
             if len(w.begin) and n_labels:
                 score = np.stack([_per_word(row[w.trigram], w) for row in weights], axis=1)
                 allowed = scripts[:, w.script].T
+                known = np.bincount(doc, weights=(w.end - w.begin) * allowed.any(axis=1), minlength=n_docs)
                 score[~allowed & allowed.any(axis=1, keepdims=True)] = -1e6
                 label = _viterbi(score, w.count, penalty)
                 letters = np.bincount(
@@ -201,6 +204,7 @@ def identify(
                 ).reshape(n_docs, n_labels)
             else:
                 label, letters = np.zeros(len(doc), np.int64), np.zeros((n_docs, max(n_labels, 1)))
+                known = np.zeros(n_docs)
                 doc = doc[:0] if not n_labels else doc
             total = letters.sum(axis=1)
             found = np.where(total > 0, letters.argmax(axis=1), n_labels)
@@ -220,18 +224,22 @@ def identify(
                 ),
             )
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(names[found], pa.string()), pa.array(share), spans],
-                ["key", "lang", "score", "spans"],
+                [part.column("key"), pa.array(names[found], pa.string()), pa.array(share), pa.array(known / np.maximum(total, 1)), spans],
+                ["key", "lang", "score", "known", "spans"],
             )
 
     return buffers.map_texts(
-        docs, key, text, run, "lang string, score double, spans array<struct<start:int,end:int,lang:string>>"
+        docs, key, text, run, "lang string, score double, known double, spans array<struct<start:int,end:int,lang:string>>"
     )
 
 
 def confident(
     docs: DataFrame, model: Model, text: str = "text", least: float = 0.5, **settings
 ) -> DataFrame:
-    """The documents of which at least the share ``least`` is in one known language, with all their columns."""
+    """The documents with at least the share ``least`` of their letters in one language or in known scripts.
+
+    A text that mixes known languages stays, however small each part is.  All
+    columns are kept.
+    """
     found = identify(buffers.whole_rows(docs, text), model, "row", **settings)
-    return found.where((F.col("lang") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    return found.where((F.col("lang") != UNKNOWN) & (F.greatest("score", "known") >= least)).select("row.*")

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -112,6 +113,23 @@ def _runs(flag: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start, end - start + 1
 
 
+def _in_order(part: pa.Table) -> pa.Table:
+    """Phrases in the order of the parse, nulls first; those of repeated rows are taken once."""
+    key = part["key"].combine_chunks()
+    fields = key.flatten() if pa.types.is_struct(key.type) else [key]
+    place = pa.table([*fields, part["start"]], [str(i) for i in range(len(fields) + 1)])
+    order = pc.sort_indices(place, [(name, "ascending") for name in place.column_names], null_placement="at_start")
+    place = place.take(order)
+    same = np.ones(max(len(place) - 1, 0), bool)
+    for column in place.columns:
+        column = column.combine_chunks()
+        equal = pc.equal(column[1:], column[:-1]).fill_null(False)
+        equal = pc.or_(equal, pc.and_(column[1:].is_null(), column[:-1].is_null()))
+        same &= equal.to_numpy(zero_copy_only=False)
+    first = np.concatenate([[True], ~same])[: len(place)]
+    return part.take(order.filter(pa.array(first))).combine_chunks()
+
+
 def _sort_dictionary(part: pa.Table, length: int) -> pa.Table:
     """Repeated strings among the phrases of one task.
 
@@ -120,7 +138,7 @@ def _sort_dictionary(part: pa.Table, length: int) -> pa.Table:
     distinct string is returned with the string's hash instead, for comparison
     with the other tasks.
     """
-    part = part.sort_by([("key", "ascending"), ("start", "ascending")]).combine_chunks()
+    part = _in_order(part)
     content = part["content"].combine_chunks().cast(pa.large_binary())
     at = np.frombuffer(content.buffers()[1], np.int64)[content.offset : content.offset + len(content) + 1]
     data = np.concatenate([np.frombuffer(content.buffers()[2], np.uint8)[at[0] : at[-1]], np.zeros(8, np.uint8)])
@@ -215,9 +233,14 @@ def remove_repeats(
     starts earlier in the corpus, in the order of keys and places.  ``spans``
     are the longest removed runs as first byte and byte after the last, and
     ``kept`` holds the other bytes, which need not be valid UTF-8.  Null counts
-    as empty.  Keys must be unique.
+    as empty.  A null key comes first.  Where rows share a key, a hash of their
+    text orders them; rows with the same key and text count as one document and
+    stay alike.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    keys = docs.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    alone = keys[0] == keys[1]  # a plain key is shorter in every shuffle
+    place = F.col(key) if alone else F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    docs = docs.select(place.alias("key"), F.col(text).alias("text"))
     repeats = (
         repeated_strings(docs.where(F.octet_length("text") >= length), length, phrases_per_task)
         .groupBy(F.col("key").alias("repeat_key"))
@@ -256,4 +279,5 @@ def remove_repeats(
         [*schema, *StructType.fromDDL("n_bytes long, spans array<struct<start:int,end:int>>, kept binary")]
     )
     joined = docs.join(repeats, F.col("key") == F.col("repeat_key"), "left").select("key", "text", "start", "n")
-    return joined.mapInArrow(run, schema).withColumnRenamed("key", key)
+    found = joined.mapInArrow(run, schema)
+    return found.select(F.col("key" if alone else "key.key").alias(key), "n_bytes", "spans", "kept")

@@ -54,6 +54,17 @@ def test_hits_match_plain_search(spark, tables, block_bytes, window):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == plain(docs, items, window)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
+def test_repeated_rows_and_keys_stay_apart(spark, block_bytes):
+    passage = " ".join(f"word{i}" for i in range(20))
+    frame = spark.createDataFrame([(1, "fine")] * 3 + [(1, passage), (1, "fine too"), (None, "fine")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"{passage} {i}") for i in range(9)], "item_id long, text string")
+    found = decontaminate.find(frame, items, block_bytes=block_bytes).collect()
+    assert sorted((r.n_words, r.n_hit, len(r["items"])) for r in found) == [(1, 0, 0)] * 4 + [(2, 0, 0), (20, 20, 9)]
+    kept = decontaminate.clean(frame, items, block_bytes=block_bytes).collect()
+    assert sorted(r.text for r in kept) == ["fine"] * 4 + ["fine too"]
+
+
 def test_clean_keeps_uncontaminated_rows(spark):
     passage = " ".join(f"word{i}" for i in range(20))
     docs = [(1, passage, None), (2, "nothing of it " * 10, "x"), (3, passage + " other" * 400, "y"), (4, None, None)]

@@ -41,6 +41,13 @@ def test_documents_and_spans(spark, model):
     assert {r.doc_id for r in kept.collect()} >= {3, 4, 6, 7}
 
 
+def test_text_in_several_known_languages_stays(spark, model):
+    parts = [" ".join(t.split()[:9]) for t in SAMPLES.values()]
+    docs = spark.createDataFrame([(5, ". ".join(parts)), (5, ". ".join(parts))], "doc_id long, text string")
+    assert all(r.score < 0.5 and r.known == 1 for r in language.identify(docs, model).collect())
+    assert language.confident(docs, model).count() == 2
+
+
 def test_viterbi_finds_best_path():
     rng = np.random.default_rng(2)
     count = np.array([3, 0, 5, 1])

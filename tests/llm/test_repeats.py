@@ -36,6 +36,21 @@ def test_matches_plain_scan(spark, length, phrases_per_task):
     assert found == plain(dict(enumerate(texts)), length)
 
 
+@pytest.mark.parametrize("phrases_per_task", [20_000, 3])
+def test_repeated_rows_and_keys_lose_no_text(spark, phrases_per_task):
+    rng = random.Random(1)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, other = text(300), text(250)
+    rows = [(1, passage)] * 3 + [(2, text(50) + passage), (3, other), (3, "x" + other + "y"), (None, text(120)), (None, other[:150])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(docs, phrases_per_task=phrases_per_task).collect()
+    kept = {i: sorted(bytes(r.kept).decode() for r in found if r.doc_id == i) for i in (1, 2, 3, None)}
+    assert kept[1] == [passage] * 3 and kept[2] == [rows[3][1][:50]]
+    assert sorted(map(len, kept[None])) == [120, 150]
+    everything = "".join(kept[None] + kept[3])
+    assert all(everything.count(part) == 1 for part in (other[:100], other[150:]))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).count() == 0
