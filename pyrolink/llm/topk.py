@@ -117,13 +117,14 @@ def top_k(
 
     Both frames hold integer ids and vectors of whole numbers; products must
     stay below 2**53, where they are exact.  Ties go to the smaller id.  Only
-    vectors with as many components are compared.  Null vectors take no part;
-    fewer than k candidates are all returned.
+    vectors with as many components are compared.  Null vectors and rows without
+    an id take no part; fewer than k candidates are all returned.  Equal rows
+    count once, and an id with several vectors asks and answers with each.
     """
 
     def norms(df: DataFrame) -> DataFrame:
         square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-        rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v")).where("size(v) > 0")
+        rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v")).where("size(v) > 0 and id is not null").distinct()
         return rows.select("id", "v", F.size("v").alias("dims"), F.sqrt(square).alias("norm"))
 
     buckets = session.stored(_packed(norms(vectors), bucket_rows), "buckets")

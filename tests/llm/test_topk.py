@@ -28,6 +28,14 @@ def test_matches_all_products(spark, bucket_rows):
     assert set(found) == set(range(0, 90, 5))
 
 
+def test_missing_and_repeated_ids(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (1, [2.0]), (None, [9.0]), (2, [3.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    found = topk.top_k(frame, frame, "vec_id", "v", 2).collect()
+    assert sorted((r.query_id, r.rank, r.id, r.score) for r in found) == [
+        (0, 1, 2, 3), (0, 2, 1, 2), (1, 1, 2, 6), (1, 2, 0, 2), (2, 1, 1, 6), (2, 2, 0, 3)]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, v array<double>")
     assert topk.top_k(frame, frame, "vec_id", "v").count() == 0
