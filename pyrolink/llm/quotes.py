@@ -136,13 +136,15 @@ def conversations(messages: DataFrame, key: str = "message_id", order: str = "se
     Rows come in the order of conversation, depth, ``order`` and key.  Null
     texts become empty; a message without known quotations begins a
     conversation.  Repeated rows count once; rows without a key or order are
-    left out, as nothing can refer to them.
+    left out, as nothing can refer to them.  Input columns named like the three
+    new ones are replaced.
     """
     messages = messages.where(F.col(key).isNotNull() & F.col(order).isNotNull()).dropDuplicates([key])
-    parent = session.stored(replies(messages, key, order, text), "replies")
+    asked = messages.select(F.col(key).alias("id"), F.col(order).alias("sent"), F.col(text).alias("text"))
+    parent = session.stored(replies(asked, "id", "sent", "text").withColumnRenamed("id", "at"), "replies")
     # Every round doubles the distance that a message looks back; those that
     # have reached the first message of their conversation rest.
-    reach = parent.select(F.col(key).alias("at"), F.col("parent").alias("up"), F.lit(1).alias("steps"), F.lit(True).alias("open"))
+    reach = parent.select("at", F.col("parent").alias("up"), F.lit(1).alias("steps"), F.lit(True).alias("open"))
     while not reach.where("open").isEmpty():
         above = reach.select(F.col("at").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
         moved = reach.where("open").join(above, "up", "left").select(
@@ -152,11 +154,14 @@ def conversations(messages: DataFrame, key: str = "message_id", order: str = "se
             F.col("next").isNotNull().alias("open"),
         )
         reach = session.stored(reach.where("not open").unionByName(moved), "conversations")
-    roots = reach.withColumnRenamed("at", "root_key").join(parent.withColumnRenamed(key, "root_key"), "root_key")
-    out = messages.join(roots, F.col(key) == F.col("root_key"), "left")
-    return out.select(
-        F.coalesce("up", key).alias("conversation"),
-        F.coalesce("steps", F.lit(0)).alias("depth"),
-        "parent",
-        *[own_words(passages(F.col(c))).alias(c) if c == text else messages[c] for c in messages.columns],
-    ).orderBy("conversation", "depth", order, key)
+    roots = reach.join(parent, "at").select(F.struct("at", "up", "steps", "parent").alias("thread"))
+    rows = messages.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.col(order).alias("place"))
+    out = rows.join(roots, F.col("id") == F.col("thread.at"), "left").withColumns(
+        {"first": F.coalesce("thread.up", "id"), "steps": F.coalesce("thread.steps", F.lit(0))}
+    )
+    new = {"conversation": F.col("first"), "depth": F.col("steps"), "parent": F.col("thread.parent")}
+    kept = [c for c in messages.columns if c not in new]
+    return out.orderBy("first", "steps", "place", "id").select(
+        *[column.alias(name) for name, column in new.items()],
+        *[own_words(passages(F.col(f"row.`{c}`"))).alias(c) if c == text else F.col(f"row.`{c}`") for c in kept],
+    )

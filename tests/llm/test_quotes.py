@@ -37,6 +37,16 @@ def test_long_thread_and_common_phrase(spark):
     assert found["069"].depth == 69 and found["x150"].depth == 1
 
 
+def test_clashing_columns(spark):
+    names = ["up", "steps", "row", "first", "parent", "depth", "at"]
+    mail = [("a", 1, "Where is the red key?", *names), ("b", 2, "> Where is the red key?\nHere.", *names)]
+    frame = spark.createDataFrame(mail, COLUMNS.rsplit(",", 1)[0] + "".join(f", {c} string" for c in names))
+    found = quotes.conversations(frame)
+    assert found.columns == ["conversation", "depth", "parent", "message_id", "sent", "text", "up", "steps", "row", "first", "at"]
+    assert [(r.conversation, r.depth, r.parent, r.text, r.up) for r in found.collect()] == [
+        ("a", 0, None, "Where is the red key?", "up"), ("a", 1, "a", "Here.", "up")]
+
+
 def test_empty_table(spark):
     assert quotes.conversations(spark.createDataFrame([], COLUMNS)).count() == 0
 
