@@ -24,6 +24,7 @@ from pyrolink import session
 #: Words of hosts that offer gambling, drugs, adult content or loans.
 TELLING = "adult bet bets casino gambling loan loans pharma pill pills poker porn sex slots spam viagra xxx".split()
 LONGEST_WORD = 20
+BLOCK_LETTERS = 200
 
 
 def host(url: str) -> Column:
@@ -85,14 +86,22 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("n")).first()[0] or 1
     parts = names.select("host", F.explode(F.array_distinct(F.split("host", "[^a-z]+"))).alias("part")).where("part <> ''")
     distinct = parts.select("part").distinct()
-    lengths = F.explode(F.sequence(F.lit(1), F.least(F.length("part"), F.lit(LONGEST_WORD))))
-    cut = distinct.select("part", lengths.alias("size"))
-    cut = cut.select("part", "size", F.explode(F.sequence(F.lit(1), F.length("part") - F.col("size") + 1)).alias("start"))
-    cut = cut.select("part", F.expr("substring(part, start, size)").alias("word")).distinct()
-    known = (
-        cut.join(counts, "word", "left")
-        .groupBy("part")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", F.coalesce("n", F.lit(0))))).alias("known"))
+    # Long parts are cut into overlapping blocks first, as every row of an explode copies its text.
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.length("part"), F.lit(BLOCK_LETTERS)),
+        lambda at: F.substring(F.col("part"), at, F.lit(BLOCK_LETTERS + LONGEST_WORD - 1)),
+    )
+    cut = distinct.select(F.sha2("part", 256).alias("of"), F.explode(blocks).alias("block"))
+    lengths = F.explode(F.sequence(F.lit(1), F.least(F.length("block"), F.lit(LONGEST_WORD))))
+    cut = cut.select("of", "block", lengths.alias("size"))
+    cut = cut.select("of", "block", "size", F.explode(F.sequence(F.lit(1), F.length("block") - F.col("size") + 1)).alias("start"))
+    cut = cut.select("of", F.expr("substring(block, start, size)").alias("word")).distinct()
+    known = cut.join(counts, "word").groupBy("of").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known")
+    )
+    none = F.create_map().cast("map<string,long>")
+    known = distinct.withColumn("of", F.sha2("part", 256)).join(known, "of", "left").select(
+        "part", F.coalesce("known", none).alias("known")
     )
 
     @F.pandas_udf("array<string>")

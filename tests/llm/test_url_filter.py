@@ -37,5 +37,14 @@ def test_likeliest_words():
     assert url_filter._split("xygreen", known, 13)[-1] == "green"
 
 
+def test_very_long_host(spark):
+    host = "greengarden" * 9000 + "casino"
+    rows = [(1, f"http://{host}.com/", "<p>green garden casino</p>"), (2, "http://greencasino.com/", None)]
+    counts = url_filter.word_counts(spark.createDataFrame(rows, "page_id long, url string, html string"), "html", spark.createDataFrame([], "host string"))
+    names = spark.createDataFrame([(host,), ("greencasino",)], "host string")
+    words = {r.host: r.words for r in url_filter.segmented(names, counts).collect()}
+    assert words == {host: ["green", "garden"] * 9000 + ["casino"], "greencasino": ["green", "casino"]}
+
+
 def test_empty_table(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
