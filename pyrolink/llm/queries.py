@@ -71,11 +71,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of three quarters of them."""
     documents = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    labels = toxicity.sample(labels, "doc_id")
-    lexicon = toxicity.learn_lexicon(documents.join(F.broadcast(labels), "doc_id"), "text", "toxic")
+    labels = toxicity.sample(labels, "doc_id").withColumn("fold", F.crc32(F.reverse(F.col("doc_id").cast("string"))))
+    # The fold that calibrates the score must not have shaped the lexicon.
+    taught = labels.where(~toxicity.calibrates("fold"))
+    lexicon = toxicity.learn_lexicon(documents.join(F.broadcast(taught), "doc_id"), "text", "toxic")
     rows = session.stored(toxicity.features(documents, lexicon), "toxicity")
-    labelled = rows.join(labels, "doc_id").withColumn("fold", F.crc32(F.reverse(F.col("doc_id").cast("string"))))
-    found = toxicity.score(rows, toxicity.train(labelled, lexicon, "toxic"))
+    found = toxicity.score(rows, toxicity.train(rows.join(labels, "doc_id"), lexicon, "toxic"))
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -19,7 +19,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyrolink.llm import buffers
@@ -166,6 +166,11 @@ def features(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id", text: str =
     return buffers.map_texts(docs, key, text, run, ", ".join(f"{f} double" for f in FEATURES))
 
 
+def calibrates(fold: str) -> Column:
+    """Whether a labelled row serves the calibration, by its ``fold`` (a whole number)."""
+    return F.pmod(fold, F.lit(5)) == 0
+
+
 def train(rows: DataFrame, lexicon: Lexicon, label: str, trees: int = 20) -> Model:
     """Fit trees on four fifths of the labelled feature rows and the calibration on the rest.
 
@@ -176,11 +181,11 @@ def train(rows: DataFrame, lexicon: Lexicon, label: str, trees: int = 20) -> Mod
     if n < 2:
         return Model(lexicon, None, None, share or 0.0)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(rows)
-    vectors = vectors.select("vector", F.col(label).cast("double").alias("label"), F.pmod("fold", F.lit(5)).alias("fold"))
+    vectors = vectors.select("vector", F.col(label).cast("double").alias("label"), calibrates("fold").alias("calibrates"))
     vectors = vectors.persist()
     booster = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=3, stepSize=0.3, seed=1)
-    fitted = booster.fit(vectors.where("fold > 0"))
-    judged = fitted.transform(vectors.where("fold = 0")).select("label", vector_to_array("probability")[1].alias("raw"))
+    fitted = booster.fit(vectors.where("not calibrates"))
+    judged = fitted.transform(vectors.where("calibrates")).select("label", vector_to_array("probability")[1].alias("raw"))
     some = judged.agg(F.countDistinct("label")).first()[0] == 2
     calibration = IsotonicRegression(featuresCol="raw").fit(judged) if some else None
     vectors.unpersist()
