@@ -121,7 +121,8 @@ def manifest(leaves: DataFrame, group: str, key: str, node: str, fanout: int = 3
     kept = [c for c in leaves.columns if c not in ("path", "subroot", "root")]
     row = F.struct(*kept).alias("row")
     rows = leaves.select(row, F.col(group).alias("tree"), F.col(key).alias("key"), F.col(node).alias("node"))
-    rows = number_rows(rows, ["key", "node"], "i", within="tree", size="n")
+    # Sorting reads its input twice; digests of whole texts are computed once.
+    rows = number_rows(session.stored(rows, "merkle-rows"), ["key", "node"], "i", within="tree", size="n")
     rows = rows.select("row", F.struct("tree").alias("tree"), (F.col("i") - 1).alias("i"), "n", "node")
     levels = _levels(session.stored(rows, "merkle-leaves"), fanout)
     subroots = session.stored(_tops(levels), "merkle-subroots")
