@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = session.run_root(spark, f"corpus-{uuid.uuid4().hex}")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with session.temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
