@@ -20,10 +20,14 @@ per closed ring, outer ring first).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 TWO_PI = 2.0 * math.pi
+# Edges that are compared at once: rows and columns of the largest matrix.
+_BLOCK_EDGES = 256
+_BLOCK_OTHERS = 4096
 
 
 def _merge(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
@@ -109,8 +113,32 @@ def polygon_edges(xs, ys, sizes) -> np.ndarray:
     return np.vstack(out) if out else np.zeros((0, 4))
 
 
+def _near(ea: np.ndarray, eb: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks ``(i, j)`` of edge numbers that hold every pair of edges whose boxes meet.
+
+    Edges are taken in order of x, so a block spans a narrow strip and meets
+    few others; no matrix of all pairs is built.
+    """
+    if not len(ea) or not len(eb):
+        return
+    low = [np.minimum(e[:, :2], e[:, 2:]) for e in (ea, eb)]
+    high = [np.maximum(e[:, :2], e[:, 2:]) for e in (ea, eb)]
+    order = np.argsort(low[0][:, 0])
+    for start in range(0, len(order), _BLOCK_EDGES):
+        i = order[start : start + _BLOCK_EDGES]
+        least, most = low[0][i].min(axis=0), high[0][i].max(axis=0)
+        j = np.flatnonzero(((low[1] <= most) & (high[1] >= least)).all(axis=1))
+        for part in range(0, len(j), _BLOCK_OTHERS):
+            yield i, j[part : part + _BLOCK_OTHERS]
+
+
 def _crossings(ea: np.ndarray, eb: np.ndarray, slack: float) -> np.ndarray:
     """Abscissae where edges cross with every end at least ``slack`` off the other edge's line."""
+    found = [_block_crossings(ea[i], eb[j], slack) for i, j in _near(ea, eb)]
+    return np.concatenate(found) if found else np.zeros(0)
+
+
+def _block_crossings(ea: np.ndarray, eb: np.ndarray, slack: float) -> np.ndarray:
     ax, ay, bx, by = (ea[:, i][:, None] for i in range(4))
     cx, cy, dx, dy = (eb[:, i][None, :] for i in range(4))
     la, lb = np.hypot(bx - ax, by - ay), np.hypot(dx - cx, dy - cy)
@@ -147,9 +175,7 @@ def _touch_matrix(ea: np.ndarray, eb: np.ndarray) -> np.ndarray:
 
 def _any_touch(ea: np.ndarray, eb: np.ndarray) -> bool:
     """Whether some pair of edges meets (crossing, touching or overlapping)."""
-    if len(ea) == 0 or len(eb) == 0:
-        return False
-    return bool(np.any(_touch_matrix(ea, eb)))
+    return any(_touch_matrix(ea[i], eb[j]).any() for i, j in _near(ea, eb))
 
 
 def _inside(px: float, py: float, edges: np.ndarray) -> bool:
@@ -172,6 +198,11 @@ def _cover_at(x: float, edges: np.ndarray) -> np.ndarray:
     return np.sort(ay[m] + t * (by[m] - ay[m]))
 
 
+def _in_strip(edges: np.ndarray, low: float, high: float) -> np.ndarray:
+    """The edges that reach between two abscissae."""
+    return edges[(np.minimum(edges[:, 0], edges[:, 2]) < high) & (np.maximum(edges[:, 0], edges[:, 2]) > low)]
+
+
 def _shared_length(ya: np.ndarray, yb: np.ndarray) -> float:
     """Length of the intersection of two even-odd covers on a vertical line."""
     if len(ya) < 2 or len(yb) < 2:
@@ -200,9 +231,12 @@ def polygon_overlap_area(axs, ays, asizes, bxs, bys, bsizes) -> float:
     ]))
     xs = xs[(xs >= x0) & (xs <= x1)]
     area = 0.0
-    for lo, hi in zip(xs[:-1], xs[1:]):
-        xm = (lo + hi) / 2
-        area += (hi - lo) * _shared_length(_cover_at(xm, ea), _cover_at(xm, eb))
+    for start in range(0, len(xs) - 1, _BLOCK_EDGES):
+        strip = xs[start : start + _BLOCK_EDGES + 1]
+        in_a, in_b = _in_strip(ea, strip[0], strip[-1]), _in_strip(eb, strip[0], strip[-1])
+        for lo, hi in zip(strip[:-1], strip[1:]):
+            xm = (lo + hi) / 2
+            area += (hi - lo) * _shared_length(_cover_at(xm, in_a), _cover_at(xm, in_b))
     outline = sum(float(np.hypot(e[:, 2] - e[:, 0], e[:, 3] - e[:, 1]).sum()) for e in (ea, eb))
     return area if area > _rounding(ea, eb) * outline else 0.0
 
@@ -283,7 +317,7 @@ def _dp_keep(pts: np.ndarray, tol: float) -> np.ndarray:
         if j <= i + 1:
             continue
         seg = np.array([[pts[i, 0], pts[i, 1], pts[j, 0], pts[j, 1]]])
-        d = np.array([_point_seg_dist(p[0], p[1], seg)[0] for p in pts[i + 1 : j]])
+        d = _point_seg_dist(pts[i + 1 : j, 0], pts[i + 1 : j, 1], seg)
         k = int(np.argmax(d))
         if d[k] > tol:
             m = i + 1 + k
@@ -296,10 +330,11 @@ def _ring_simple(ring: np.ndarray) -> bool:
     """Whether a closed ring has no crossing or touching non-adjacent edges."""
     e = np.column_stack([ring[:-1], ring[1:]])
     n = len(e)
-    m = _touch_matrix(e, e)
-    i, j = np.indices((n, n))
-    adjacent = (np.abs(i - j) <= 1) | ((i == 0) & (j == n - 1)) | ((j == 0) & (i == n - 1))
-    return not bool(np.any(m & ~adjacent))
+    for i, j in _near(e, e):
+        apart = np.abs(i[:, None] - j[None, :])
+        if np.any(_touch_matrix(e[i], e[j]) & (apart > 1) & (apart < n - 1)):
+            return False
+    return True
 
 
 def simplify_ring(ring: np.ndarray, tol: float, others: list[np.ndarray]) -> np.ndarray:

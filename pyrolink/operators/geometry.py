@@ -237,21 +237,27 @@ def shape_distance(
     return pd.Series(out)
 
 
+def _simplified(xs, ys, sizes, tolerance: float) -> list[np.ndarray]:
+    """Rings within ``tolerance`` of the given ones that cross neither themselves nor each other."""
+    ends = np.cumsum(sizes).astype(int).tolist()
+    rings = [np.column_stack([xs[a:b], ys[a:b]]) for a, b in zip([0, *ends], ends)]
+    for k, ring in enumerate(rings):
+        rings[k] = shapes.simplify_ring(ring, tolerance, rings[:k] + rings[k + 1 :])
+    return rings
+
+
 @pandas_udf(T.IntegerType())
 def simplified_point_count(xs: pd.Series, ys: pd.Series, sizes: pd.Series, tol: pd.Series) -> pd.Series:
     """Point count after simplifying each ring within ``tol`` (validity kept)."""
-    out = []
-    for x, y, sz, t in zip(xs, ys, sizes, tol):
-        at, rings = 0, []
-        for n in sz:
-            rings.append(np.column_stack([x[at : at + n], y[at : at + n]]))
-            at += n
-        total = 0
-        done: list[np.ndarray] = []
-        for k, ring in enumerate(rings):
-            others = done + rings[k + 1 :]
-            s = shapes.simplify_ring(ring, float(t), others)
-            done.append(s)
-            total += len(s)
-        out.append(total)
-    return pd.Series(out, dtype="int32")
+    found = [sum(map(len, _simplified(x, y, n, float(t)))) for x, y, n, t in zip(xs, ys, sizes, tol)]
+    return pd.Series(found, dtype="int32")
+
+
+@pandas_udf(T.ArrayType(T.ArrayType(T.StructType([T.StructField(n, T.DoubleType()) for n in "xy"]))))
+def simplified_rings(xs: pd.Series, ys: pd.Series, sizes: pd.Series, tol: pd.Series) -> pd.Series:
+    """The rings themselves after simplifying each within ``tol`` (validity kept)."""
+    found = [
+        [[{"x": a, "y": b} for a, b in ring.tolist()] for ring in _simplified(x, y, n, float(t))]
+        for x, y, n, t in zip(xs, ys, sizes, tol)
+    ]
+    return pd.Series(found, dtype="object")

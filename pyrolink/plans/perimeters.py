@@ -10,7 +10,7 @@ from pyrolink.functions.geo import ACRE_M2, m2_to_acres
 from pyrolink.functions.text import fire_key
 from pyrolink.operators import assoc, ordered
 from pyrolink.operators.components import connected_components
-from pyrolink.operators.geometry import flat_rings, simplified_point_count
+from pyrolink.operators.geometry import flat_rings, simplified_point_count, simplified_rings
 from pyrolink.plans.common import Inputs
 
 # Simplification tolerance, degrees.
@@ -80,6 +80,26 @@ def simplify_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_perimeters(fires: DataFrame) -> DataFrame:
+    """One row per fire: its perimeter with the latest end; ties go to the larger one, then to the smaller id.
+
+    ``fires``: fire_id, row_id, end_date, area_acres and any other columns.
+    """
+    place = F.struct("end_date", "area_acres", (-F.col("row_id")).alias("first"))
+    latest = fires.groupBy("fire_id").agg(F.max(place).alias("latest"))
+    return fires.join(latest.select("fire_id", (-F.col("latest.first")).alias("row_id")), ["fire_id", "row_id"])
+
+
+def perimeter_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest perimeter of every mapped fire with rings simplified within 0.001 degrees, for a map."""
+    fires, _ = perimeter_fires(Inputs(spark, data_dir))
+    latest = latest_perimeters(fires).withColumn("rings", R.clean_rings(F.col("rings")))
+    return latest.select(
+        "fire_id", "source", F.col("row_id").alias("perim_id"), "end_date", F.col("area_acres").alias("gis_acres"),
+        simplified_rings(*flat_rings(F.col("rings")), F.lit(SIMPLIFY_TOLERANCE_DEG)).alias("rings"),
+    )
+
+
 def perimeter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed perimeter pairs with overlapping windows and shared interior area."""
     return assoc.overlap_edges(perimeter_records(Inputs(spark, data_dir)))
