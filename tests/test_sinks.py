@@ -78,3 +78,16 @@ def test_registries_are_written(spark, sf0001, root):
     streams = registry.register_streams(spark, sf0001, root)
     assert sources.count() == spark.read.parquet(os.path.join(root, "weights")).count() == 8
     assert streams.count() == spark.read.parquet(os.path.join(root, "stream")).count() == 6
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    frame = spark.range(5)
+    with session.temporary_tables(spark):
+        inner = session.stored(frame, "inner")
+        folder = os.path.dirname(inner.inputFiles()[0])
+        assert inner.count() == 5 and session.path_exists(spark, folder)
+    assert not session.path_exists(spark, folder)
+    with pytest.raises(ZeroDivisionError), session.temporary_tables(spark):
+        folder = os.path.dirname(session.stored(frame, "failed").inputFiles()[0])
+        1 / 0
+    assert not session.path_exists(spark, folder)
