@@ -261,3 +261,53 @@ def simplified_rings(xs: pd.Series, ys: pd.Series, sizes: pd.Series, tol: pd.Ser
         for x, y, n, t in zip(xs, ys, sizes, tol)
     ]
     return pd.Series(found, dtype="object")
+
+
+@pandas_udf(T.ArrayType(T.StructType([T.StructField("day", T.IntegerType()), T.StructField("area_m2", T.DoubleType())])))
+def _cell_growth(gx: pd.Series, gy: pd.Series, days: pd.Series, pieces: pd.Series) -> pd.Series:
+    """Ground newly covered in a cell on each day; ``days`` ascend beside their pieces."""
+    out = []
+    for x, y, when, many in zip(gx, gy, days, pieces):
+        box, before, grown = _cell_box(x, y), 0.0, []
+        shapes_so_far = [np.reshape(p, (-1, 4)) for p in many]
+        last_of_day = np.flatnonzero(np.diff(when, append=when[-1] + 1)) + 1
+        for end in last_of_day.tolist():
+            area = max(union.union_area(shapes_so_far[:end], box), before)
+            grown.append({"day": int(when[end - 1]), "area_m2": area - before})
+            before = area
+        out.append(grown)
+    return pd.Series(out, dtype="object")
+
+
+def union_growth_by_group(members: DataFrame, group: str) -> DataFrame:
+    """``(group, day, new_m2)``: ground that each group's polygons cover on a day and on none before.
+
+    ``members``: the group, ``day`` and the flattened closed rings ``xs, ys,
+    sizes`` in metres.  Equal polygons count on their first day.  Polygons are
+    cut up by grid cells, and each cell's growth is followed on its own until
+    one polygon fills it.  Days without new ground may be missing.
+    """
+    first = members.groupBy(group, "xs", "ys", "sizes").agg(F.min(F.unix_date("day")).alias("day"))
+    nothing = F.lit(None).cast("double")
+    rows = first.select(
+        F.struct(F.col(group).alias("id"), "day").alias("g"), F.lit("poly").alias("kind"),
+        nothing.alias("x"), nothing.alias("y"), nothing.alias("r"), "xs", "ys", "sizes",
+    )
+    columns = T.StructType.fromDDL("gx long, gy long, full boolean, edges array<double>").fields
+    columns = T.StructType([T.StructField("g", rows.schema["g"].dataType), *columns])
+    pieces = session.stored(rows.mapInArrow(_cell_pieces, columns), "growth-cells")
+    pieces = pieces.select(F.col("g.id").alias("id"), F.col("g.day").alias("day"), "gx", "gy", "full", "edges")
+    cell = ["id", "gx", "gy"]
+    filled = pieces.where("full").groupBy(cell).agg(F.min("day").alias("filled"))
+    open_ = pieces.where("not full").join(filled, cell, "left").where("filled IS NULL OR day < filled")
+    by_day = F.array_sort(F.collect_list(F.struct("day", "edges")))
+    growth = open_.groupBy(cell).agg(by_day.alias("parts")).select(
+        *cell, F.explode(_cell_growth("gx", "gy", F.col("parts.day"), F.col("parts.edges"))).alias("new")
+    ).select(*cell, "new.day", "new.area_m2")
+    covered = growth.groupBy(cell).agg(F.sum("area_m2").alias("covered"))
+    rest = filled.join(covered, cell, "left").select(
+        *cell, F.col("filled").alias("day"), (UNION_CELL_M**2 - F.coalesce("covered", F.lit(0.0))).alias("area_m2")
+    )
+    return growth.unionByName(rest).groupBy("id", "day").agg(F.sum("area_m2").alias("new_m2")).select(
+        F.col("id").alias(group), F.date_from_unix_date("day").alias("day"), "new_m2"
+    )

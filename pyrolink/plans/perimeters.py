@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyrolink.functions import rings as R
@@ -10,7 +10,7 @@ from pyrolink.functions.geo import ACRE_M2, m2_to_acres
 from pyrolink.functions.text import fire_key
 from pyrolink.operators import assoc, ordered
 from pyrolink.operators.components import connected_components
-from pyrolink.operators.geometry import flat_rings, simplified_point_count, simplified_rings
+from pyrolink.operators.geometry import flat_rings, simplified_point_count, simplified_rings, union_growth_by_group
 from pyrolink.plans.common import Inputs
 
 # Simplification tolerance, degrees.
@@ -100,6 +100,32 @@ def perimeter_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def progression(fires: DataFrame) -> DataFrame:
+    """Each fire's footprint after every day on which a perimeter of it ends.
+
+    ``fires``: fire_id, source, end_date and projected, closed ``rings``.
+    """
+    per_day = fires.groupBy("fire_id", "source", F.col("end_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    xs, ys, sizes = flat_rings(F.col("rings"))
+    members = fires.select(
+        "fire_id", F.col("end_date").alias("day"), xs.alias("xs"), ys.alias("ys"), sizes.alias("sizes")
+    )
+    grown = per_day.join(union_growth_by_group(members, "fire_id"), ["fire_id", "day"], "left")
+    # One row per fire and day, so a fire's window holds no more rows than it has days.
+    so_far = Window.partitionBy("fire_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    new = F.greatest(F.coalesce("new_m2", F.lit(0.0)), F.lit(0.0))
+    return grown.select(
+        "fire_id", "source", "day", F.sum("n").over(so_far).alias("n_perimeters"),
+        F.sum(new).over(so_far).alias("area_m2"), F.round(new / ACRE_M2, 2).alias("new_acres"),
+    )
+
+
+def perimeter_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each mapped fire grew: its footprint after each mapping day and the newly burned acres."""
+    fires, _ = perimeter_fires(Inputs(spark, data_dir))
+    return progression(fires.withColumn("rings", R.project_rings(F.col("rings"))))
+
+
 def perimeter_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed perimeter pairs with overlapping windows and shared interior area."""
     return assoc.overlap_edges(perimeter_records(Inputs(spark, data_dir)))
