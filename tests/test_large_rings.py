@@ -4,8 +4,9 @@ import math
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from pyrolink.functions import shapes
+from pyrolink.functions import rings, shapes
 from pyrolink.plans import perimeters
 
 
@@ -67,3 +68,12 @@ def test_map_layer_keeps_its_laws(spark, sf0001):
             rest = iter(before)
             assert all(p in rest for p in after) and after[0] == after[-1] and len(after) > 3
             assert max(distance_to_ring(p, after) for p in before) <= 0.001 + 1e-12
+
+
+def test_an_area_works_its_rings_out_once(spark):
+    """Rings that are computed, such as projected ones, are named once in the expression."""
+    assert str(rings.nested_polygon_area(F.col("outline"))).count("outline") == 1
+    ring = [(0.0, 0.0), (4.0, 0.0), (4.0, 3.0), (0.0, 3.0), (0.0, 0.0)]
+    hole = [(1.0, 1.0), (2.0, 1.0), (2.0, 2.0), (1.0, 2.0), (1.0, 1.0)]
+    df = spark.createDataFrame([([ring, hole],), ([],)], "outline array<array<struct<x: double, y: double>>>")
+    assert [r[0] for r in df.select(rings.nested_polygon_area(F.col("outline"))).collect()] == [11.0, 0.0]
