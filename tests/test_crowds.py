@@ -75,3 +75,24 @@ def test_components_keep_one_table_of_edges(spark):
     chain = spark.range(40).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     assert {r.u for r in components.star_edges(chain).collect()} == {0}
     assert len(tables() - before) == 1
+
+
+def test_boxes_of_squares_tell_most_distances(spark):
+    rng = np.random.default_rng(11)
+    rows, reach = [], 2000.0
+    for i in range(300):
+        a, b = rng.uniform(0, 900, (4, 2)), rng.uniform(0, 900, (5, 2)) + rng.uniform(-3000, 3000, 2)
+        near = bool((np.hypot(*(a[:, None] - b[None]).T) < reach).any())
+        boxes = [v for p in (a, b) for v in (*(p.min(axis=0) - reach / 2), *(p.max(axis=0) + reach / 2))]
+        rows.append((near, a.tolist(), b.tolist(), *map(float, boxes)))
+    point = "array<array<double>>"
+    box = ", ".join(f"{s}_{c} double" for s in "ab" for c in ("minx", "miny", "maxx", "maxy"))
+    pairs = spark.createDataFrame(rows, f"near boolean, pa {point}, pb {point}, {box}")
+    named = pairs.withColumns({f"{s}_points": F.transform(f"p{s}", lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))) for s in "ab"})
+    found = named.select("near", outer.any_within(F.lit(reach)).alias("found"),
+                         outer.any_within(F.lit(reach)).isNotNull().alias("known")).collect()
+    assert all(r.known and r.near == r.found for r in found)
+    # Boxes alone decide for all pairs but those near the limit, so points may be missing there.
+    blind = named.withColumns({f"{s}_points": F.lit(None).cast("array<struct<x: double, y: double>>") for s in "ab"})
+    told = [r for r in blind.select("near", outer.any_within(F.lit(reach)).alias("found")).collect() if r.found is not None]
+    assert len(told) > 100 and all(r.near == r.found for r in told)

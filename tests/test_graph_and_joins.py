@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from pyrolink.operators import assoc
+from pyrolink.operators import components
 from pyrolink.operators.components import connected_components
 from pyrolink.operators.spatial_join import box_pairs, prefixed
 
@@ -106,3 +107,12 @@ def test_id_islands_match_pairwise_components(spark):
                 if link:
                     edges.append((a[1], b[1]))
     assert got == union_find([r[1] for r in rows], edges)
+
+
+def test_edges_of_one_place_become_stars(spark):
+    chains = spark.range(600).where("id % 60 <> 59").select(
+        F.col("id").alias("u"), (F.col("id") + 1).alias("v"), F.floor(F.col("id") / 60).alias("place")
+    )
+    edges = components.starred(chains.unionByName(chains), ["place"])
+    assert {(r.u, r.v) for r in edges.collect()} == {(i - i % 60, i) for i in range(600) if i % 60}
+    assert edges.count() == 590
