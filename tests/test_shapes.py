@@ -119,3 +119,13 @@ def test_simplify_laws():
     seg = np.column_stack([out[:-1], out[1:]])
     for p in ring:
         assert shapes._point_seg_dist(p[0], p[1], seg).min() <= 0.001 + 1e-12
+
+
+def test_a_polygon_inside_another_is_found_without_its_whole_area(monkeypatch):
+    turn = np.linspace(0, 2 * np.pi, 401)
+    outer, inner = [(r * np.cos(turn), r * np.sin(turn), [401]) for r in (900.0, 500.0)]
+    strips, shared_length = [], shapes._shared_length
+    monkeypatch.setattr(shapes, "_shared_length", lambda *covers: strips.append(1) or shared_length(*covers))
+    assert shapes.polygons_overlap(*outer, *inner)
+    assert len(strips) < 10
+    assert abs(shapes.polygon_overlap_area(*outer, *inner) / (np.pi * 500.0**2) - 1) < 1e-3
