@@ -1,8 +1,10 @@
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pyrolink.functions import union
 from pyrolink.functions.geo import ACRE_M2
 from pyrolink.operators.geometry import flat_rings, outline_area_by_group
 from pyrolink.plans.perimeters import perimeter_progression, progression
@@ -50,3 +52,17 @@ def test_last_footprint_is_the_union_of_all_perimeters(spark, sf0001):
     areas = {r.fire_id: r.area_m2 for r in whole.collect()}
     assert last.keys() == areas.keys() and len(last) > 5
     assert all(last[k] == pytest.approx(areas[k], rel=1e-9) for k in last)
+
+
+def test_growth_of_many_polygons_looks_at_each_place_once(monkeypatch):
+    """Sixty growing squares: the outline of each is followed once, not again for every later one."""
+    box, swept = (0.0, 0.0, 2000.0, 2000.0), []
+    sweep = union._swept
+    monkeypatch.setattr(union, "_swept", lambda parts, place: swept.append(len(parts)) or sweep(parts, place))
+    sides = [300.0 + 10 * k for k in range(60)]
+    rings = [np.array(square(100, 100, 100 + s, 100 + s)) for s in sides]
+    pieces = [union.clipped(np.hstack([r[:-1], r[1:]]), box) for r in rings]
+    new = union.growth(pieces, box)
+    assert np.cumsum(new) == pytest.approx(np.square(sides))
+    assert union.union_area(pieces, box) == pytest.approx(sides[-1] ** 2)
+    assert sum(swept) < 60 * 60
