@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pyrolink import session
+from pyrolink.functions import shapes
 from pyrolink.operators import assoc, clump, components, geometry, outer
 
 
@@ -96,3 +97,19 @@ def test_boxes_of_squares_tell_most_distances(spark):
     blind = named.withColumns({f"{s}_points": F.lit(None).cast("array<struct<x: double, y: double>>") for s in "ab"})
     told = [r for r in blind.select("near", outer.any_within(F.lit(reach)).alias("found")).collect() if r.found is not None]
     assert len(told) > 100 and all(r.near == r.found for r in told)
+
+
+def test_outline_in_cells_adds_up_to_the_union():
+    rng = np.random.default_rng(2)
+    side = 4000.0
+    for n in (1, 2, 40):
+        x, y, r = *rng.uniform(-6000, 6000, (2, n)), rng.uniform(50, 3000, n)
+        others = [np.arange(n) != i for i in range(n)]
+        union = sum(np.array(shapes.disc_union_moments(x[i], y[i], r[i], x[o] - x[i], y[o] - y[i], r[o])) for i, o in enumerate(others))
+        parts = np.zeros(3)
+        for left in side * np.arange(-3, 3):
+            for low in side * np.arange(-3, 3):
+                in_cell = (x + r >= left) & (x - r <= left + side) & (y + r >= low) & (y - r <= low + side)
+                cell = [np.array([v]) for v in (in_cell.sum(), left, low)]
+                parts += np.ravel(shapes.outline_moments(x[in_cell], y[in_cell], r[in_cell], *cell, side))
+        assert np.allclose(parts, union, rtol=1e-9, atol=1.0)
