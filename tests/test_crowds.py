@@ -113,3 +113,30 @@ def test_outline_in_cells_adds_up_to_the_union():
                 cell = [np.array([v]) for v in (in_cell.sum(), left, low)]
                 parts += np.ravel(shapes.outline_moments(x[in_cell], y[in_cell], r[in_cell], *cell, side))
         assert np.allclose(parts, union, rtol=1e-9, atol=1.0)
+
+
+def _tables(spark):
+    root = session.output_root(spark)
+    return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+
+def test_clumps_and_links_leave_only_their_results(spark, monkeypatch):
+    places = np.random.default_rng(9).uniform(-20000, 20000, (60, 2))
+    nodes = _nodes(spark, places).withColumn("day", F.date_add("day", (F.col("det_id") % 7).cast("int")))
+    before = _tables(spark)
+    clumped = clump.clump_nodes(nodes)
+    assert [t.split("-")[0] for t in _tables(spark) - before] == ["clumped"]
+
+    seeds = clumped.select("clump_id", F.lit(2).alias("back_days"), F.lit(1).alias("forward_days"),
+                           F.lit(1500.0).alias("search_m")).distinct()
+    rows = clumped.select("clump_id", "day", "x", "y").collect()
+    linked = {
+        (a.clump_id, b.clump_id) for a in rows for b in rows
+        if a.clump_id != b.clump_id and -2 <= (b.day - a.day).days <= 1 and np.hypot(a.x - b.x, a.y - b.y) < 3500
+    }
+    for least in (assoc.TURN_SQUARES, 10):  # in one turn and in several
+        monkeypatch.setattr(assoc, "TURN_SQUARES", least)
+        before = _tables(spark)
+        found = [(r.seed_clump_id, r.other_clump_id) for r in assoc.space_time_edges(clumped, seeds).collect()]
+        assert len(found) == len(linked) > 20 and set(found) == linked
+        assert len(_tables(spark) - before) == 1
