@@ -208,3 +208,29 @@ def test_assoc_by_id_ordered_matches_plain_fold_on_data(spark, sf0001):
     want = plain_key_fold(rows)
     got = {r.report_id: r.seed_report_id for r in ground.assoc_by_id_ordered(spark, sf0001).collect()}
     assert got == want
+
+
+def _jobs(spark, run):
+    group = f"fold-{random.random()}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        found = run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_daily_fold_of_many_days_takes_no_job_a_day(spark):
+    start = dt.date(2023, 1, 1)
+    days = {i: start + dt.timedelta(days=(7 * i) % 60) for i in range(1, 61)}
+    edges = {(i, i % 60 + 1) for i in range(1, 61)} | {(i, (i * 11) % 60 + 1) for i in range(1, 61)}
+    edges = {(a, b) for a, b in edges if a != b}
+    found, jobs = _jobs(spark, lambda: _daily(spark, days, edges))
+    assert found == plain_daily_fold(days, edges)
+    assert jobs < 60
+
+
+def test_daily_fold_of_large_components_by_joins(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "FOLDED_LINKS", 5)
+    days, edges = _random_graph(4, n=40, m=36)
+    assert _daily(spark, days, edges) == plain_daily_fold(days, edges)
