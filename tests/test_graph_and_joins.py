@@ -116,3 +116,17 @@ def test_edges_of_one_place_become_stars(spark):
     edges = components.starred(chains.unionByName(chains), ["place"])
     assert {(r.u, r.v) for r in edges.collect()} == {(i - i % 60, i) for i in range(600) if i % 60}
     assert edges.count() == 590
+
+
+def test_leaves_take_no_part_in_the_rounds(spark, monkeypatch):
+    large_star, sizes = components._large_star, []
+
+    def counted(e):
+        sizes.append(e.count())
+        return large_star(e)
+
+    monkeypatch.setattr(components, "_large_star", counted)
+    pairs = [(0, i) for i in range(2, 40)] + [(1, i) for i in range(40, 80)] + [(0, 99), (1, 99)]
+    stars = components.star_edges(spark.createDataFrame(pairs, "u bigint, v bigint")).collect()
+    assert {(r.u, r.v) for r in stars} == {(0, v) for v in [*range(1, 80), 99]} and len(stars) == 80
+    assert max(sizes) <= 2
