@@ -4,6 +4,7 @@ import datetime
 import glob
 import json
 import os
+import time
 
 import pytest
 
@@ -91,3 +92,16 @@ def test_temporary_tables_go_with_their_block(spark):
         folder = os.path.dirname(session.stored(frame, "failed").inputFiles()[0])
         1 / 0
     assert not session.path_exists(spark, folder)
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def held():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    before = held()
+    rows = spark.range(10_000).selectExpr("id % 100 as k", "'a' as source").groupBy("k", "source").count()
+    sinks.write_partition(rows, str(tmp_path), "counts", "source", "a")
+    until = time.monotonic() + 5
+    while held() > before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert held() <= before
